@@ -129,3 +129,12 @@ def import_provider_documents(spark: SparkSession, root: str, out_dir: str | Non
     db = load_directory(spark, root)
     return _persist(spark, C.import_provider_documents(db, db.directory_requests),
                     "import_provider_documents", out_dir)
+
+
+def replay_change_log(spark: SparkSession, root: str, segments: int = 2,
+                      state_dir: str | None = None) -> DataFrame:
+    """Apply the whole request log in seq-ordered segments, committing the
+    directory after each; rerun with the same ``state_dir`` to resume."""
+    from dirkit.operators.replay import replay_change_log as replay
+    folder = state_dir or fresh_folder(spark, "replay_change_log")
+    return replay(spark, load_directory(spark, root), folder, segments)

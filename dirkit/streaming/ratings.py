@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dirkit.operators.changes import apply_rating_submissions, batch
 from dirkit.operators.listings import rating_summary
 from dirkit.sources.storage import write_table
-from dirkit.streaming.versions import (commit_version, latest_version, new_version_folder,
+from dirkit.sources.versions import (commit_version, latest_version, new_version_folder,
                                        read_version_table)
 
 PAIR_COLUMNS = ("user_id", "provider_id", "seq", "ts", "score", "comment")

@@ -5,14 +5,11 @@ from __future__ import annotations
 
 import math
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from dirkit.session import build_session  # noqa: E402
+from dirkit.session import build_session
 
 TABLES = ("categories", "users", "providers", "locations", "services", "ratings",
           "claim_requests", "auth_sessions", "feed_rows", "catalog_entries",
