@@ -33,8 +33,10 @@ class Merge:
 
 
 def batch(requests: DataFrame, *actions: str) -> DataFrame:
-    """Requests of the given actions, one per distinct seq."""
-    return requests.where(F.col("action").isin(*actions)).dropDuplicates(["seq"])
+    """Requests of the given actions, one per distinct seq.  Rows sharing a seq
+    are exact redeliveries, so a plain ``distinct`` (a hash aggregate on the
+    whole row, with a map-side step) removes them."""
+    return requests.where(F.col("action").isin(*actions)).distinct()
 
 
 def _max_id(df: DataFrame) -> Column:
@@ -411,7 +413,7 @@ def attribute_requests(requests: DataFrame, sessions: DataFrame, users: DataFram
     created after the request), 'expired' (expires_at <= ts),
     'missing_account', 'admin' or 'user', with the session's user id for the
     last three."""
-    reqs = requests.dropDuplicates(["seq"]).select("seq", "ts", "token")
+    reqs = requests.select("seq", "ts", "token").distinct()
     sess = sessions.select("token_hash", F.col("user_id").alias("_su"), F.col("created_at").alias("_sc"),
                            F.col("expires_at").alias("_se"))
     us = users.select(F.col("id").alias("_su"), F.col("is_admin").alias("_admin"))
