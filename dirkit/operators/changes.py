@@ -240,8 +240,7 @@ def update_profiles(providers: DataFrame, requests: DataFrame) -> Merge:
     optional field becomes NULL."""
     reqs = batch(requests, "update_profile")
     v = J.parse_body("body")
-    bad = F.size(J.invalid_fields(F.col("action"), F.col("body"), F.col("provider_id"),
-                                  F.col("score"), F.col("comment"))) > 0
+    bad = F.size(J.body_invalid_fields("update_profile", F.col("body"))) > 0
     owners = providers.where(F.col("user_id").isNotNull()).select("user_id").distinct() \
         .withColumn("_owner", F.lit(True))
     j = reqs.withColumn("_bad", bad).join(owners, "user_id", "left")
@@ -279,8 +278,7 @@ def add_services(providers: DataFrame, services: DataFrame, categories: DataFram
     service in the location of the provider's first service."""
     reqs = batch(requests, "add_service")
     v = J.parse_body("body")
-    bad = F.size(J.invalid_fields(F.col("action"), F.col("body"), F.col("provider_id"),
-                                  F.col("score"), F.col("comment"))) > 0
+    bad = F.size(J.body_invalid_fields("add_service", F.col("body"))) > 0
     owned = providers.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.min("id").alias("_pid"))
     firsts = (services.where(F.col("provider_id").isNotNull()).groupBy("provider_id")
@@ -363,8 +361,7 @@ def merge_signups(users: DataFrame, requests: DataFrame) -> Merge:
     Rejected signups reserve nothing (greedy rounds over the two keys)."""
     reqs = batch(requests, "signup")
     v = J.parse_body("body")
-    bad = F.size(J.invalid_fields(F.col("action"), F.col("body"), F.col("provider_id"),
-                                  F.col("score"), F.col("comment"))) > 0
+    bad = F.size(J.body_invalid_fields("signup", F.col("body"))) > 0
     norm = reqs.select("seq", "ts", bad.alias("_bad"),
                        trim_ws(J.json_string(v, "username")).alias("username"),
                        F.lower(trim_ws(J.json_string(v, "email"))).alias("email"))
@@ -494,8 +491,7 @@ def _new_services(docs_created: DataFrame, categories: DataFrame, services: Data
 
 def _doc_outcome_base(requests: DataFrame, action: str, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
     reqs = batch(requests, action)
-    bad = F.size(J.invalid_fields(F.col("action"), F.col("body"), F.col("provider_id"),
-                                  F.col("score"), F.col("comment"))) > 0
+    bad = F.size(J.body_invalid_fields(action, F.col("body"))) > 0
     judged = reqs.select("seq", "user_id", "ts", bad.alias("_bad"))
     docs = read_provider_docs(requests.where(F.col("action") == action))
     unknown = check_references(docs, categories).select("seq", F.lit(True).alias("_unknown"))
