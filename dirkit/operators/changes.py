@@ -14,6 +14,7 @@ provider to a user) use the greedy rounds of :mod:`dirkit.operators.matching`.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -597,9 +598,12 @@ def import_provider_documents(db, requests: DataFrame) -> Merge:
 
 def validate_records(requests: DataFrame) -> DataFrame:
     """For each request with a body or a score: the sorted names of the fields
-    that break the request rules (empty when valid)."""
-    reqs = batch(requests, "register_provider", "import_provider", "update_profile", "add_service",
-                 "signup", "rate")
-    return reqs.select("seq", "action", J.invalid_fields(
-        F.col("action"), F.col("body"), F.col("provider_id"), F.col("score"),
-        F.col("comment")).alias("invalid_fields"))
+    that break the request rules (empty when valid).  Each action is checked
+    with its own rules only, one filtered pass per action."""
+    parts = [batch(requests, a).select("seq", "action", J.body_invalid_fields(a, F.col("body"))
+                                       .alias("invalid_fields"))
+             for a in J.BODY_ACTIONS]
+    rate = batch(requests, "rate")
+    parts.append(rate.select("seq", "action", J.rate_invalid_fields(
+        F.col("provider_id"), F.col("score"), F.col("comment")).alias("invalid_fields")))
+    return reduce(DataFrame.unionByName, parts)
