@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dirkit.functions.text import DEFAULT_LISTING_IMAGE, trim_ws
 from dirkit.operators.ranking import positions
+from dirkit.operators.sizing import broadcast_if_small
 from dirkit.sources.conform import conform_schema
 
 
@@ -33,7 +34,7 @@ def resolve_keys(catalog: DataFrame, categories: DataFrame, providers: DataFrame
     cats = categories.groupBy(F.col("name").alias("category")).agg(F.max("id").alias("category_id"))
     provs = providers.groupBy("business_name").agg(F.max("id").alias("provider_id"))
     areas = locations.groupBy(F.col("area").alias("_area")).agg(F.max("id").alias("location_id"))
-    return (catalog.join(F.broadcast(cats), "category", "inner")
+    return (catalog.join(broadcast_if_small(cats), "category", "inner")
             .join(provs, "business_name", "inner")
             .join(areas, catalog["area"].eqNullSafe(areas["_area"]), "inner").drop("_area"))
 
@@ -135,7 +136,7 @@ def expand_templates(templates: DataFrame, locations: DataFrame,
     else:
         t = t.withColumn("provider", F.lit(None).cast("string"))
     if images_by_category is not None:
-        t = t.join(F.broadcast(images_by_category), "category", "left")
+        t = t.join(broadcast_if_small(images_by_category), "category", "left")
     else:
         t = t.withColumn("image_url", F.lit(None).cast("string"))
     provider = F.coalesce("provider", F.lit("Local Service Provider"))

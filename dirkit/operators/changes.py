@@ -23,6 +23,7 @@ from dirkit.functions import documents as J
 from dirkit.functions.text import trim_ws
 from dirkit.operators.matching import greedy_accept
 from dirkit.operators.ranking import positions
+from dirkit.operators.sizing import broadcast_if_small
 
 
 @dataclass
@@ -287,7 +288,7 @@ def add_services(providers: DataFrame, services: DataFrame, categories: DataFram
               .withColumnRenamed("provider_id", "_pid").withColumn("_has", F.lit(True)))
     cats = categories.select(F.col("id").alias("_cat"), F.col("image_url").alias("_cat_image"))
     j = (reqs.withColumn("_bad", bad).withColumn("_cat", J.json_long(v, "category_id"))
-         .join(owned, "user_id", "left").join(F.broadcast(cats), "_cat", "left")
+         .join(owned, "user_id", "left").join(broadcast_if_small(cats), "_cat", "left")
          .join(firsts, "_pid", "left"))
     j = j.withColumn("outcome", _first_reason(
         (F.col("_bad"), "invalid"), (F.col("_pid").isNull(), "not_owner"),
@@ -463,7 +464,7 @@ def check_references(docs: DataFrame, categories: DataFrame) -> DataFrame:
     unknown id at the lowest position and how many services have one."""
     cats = categories.select(F.col("id").alias("category_id"))
     bad = (docs.where(F.col("category_id").isNotNull())
-           .join(F.broadcast(cats), "category_id", "left_anti"))
+           .join(broadcast_if_small(cats), "category_id", "left_anti"))
     return bad.groupBy("seq", "action").agg(
         F.min_by("category_id", "position").alias("first_unknown_category"),
         F.count(F.lit(1)).cast("long").alias("unknown_count"))
@@ -476,7 +477,8 @@ def _opt(c: str) -> Column:
 
 def _new_services(docs_created: DataFrame, categories: DataFrame, services: DataFrame) -> DataFrame:
     cats = categories.select(F.col("id").alias("category_id"), F.col("image_url").alias("_cat_image"))
-    svc = docs_created.where(F.col("position").isNotNull()).join(F.broadcast(cats), "category_id", "left")
+    svc = (docs_created.where(F.col("position").isNotNull())
+           .join(broadcast_if_small(cats), "category_id", "left"))
     ranked = positions(svc, [F.col("_prank").asc(), F.col("position").asc()], name="_sr")
     return ranked.select(
         (_max_id(services) + F.col("_sr")).cast("long").alias("id"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dirkit.functions.numbers import rounded_average
 from dirkit.functions.text import joined_text, like_contains, listing_name, query_terms
 from dirkit.operators.ranking import page_slice, positions
+from dirkit.operators.sizing import broadcast_if_small
 
 #: Fields that keyword search looks in, in the order they are joined.
 KEYWORD_FIELDS = ("title", "description", "provider_name", "category_name",
@@ -80,9 +81,9 @@ def enrich_services(services: DataFrame, locations: DataFrame, providers: DataFr
 
     Left joins keep every service; a missing dimension gives NULL columns,
     except ``provider_verified`` (false) and the rating (0.0 and 0).  The
-    categories table is a fixed, small catalogue and is broadcast; the other
-    joins are left to adaptive execution, which splits a hot provider's
-    partition (a chain with a tenth of all services) across tasks.
+    categories table is a small catalogue and is broadcast after a row-count
+    check; the other joins are left to adaptive execution, which splits a hot
+    provider's partition (a chain with a tenth of all services) across tasks.
     """
     locs = locations.select(F.col("id").alias("location_id"), "area", "city", "state",
                             "address", *location_extra)
@@ -92,7 +93,7 @@ def enrich_services(services: DataFrame, locations: DataFrame, providers: DataFr
                            "category_id", "provider_id", "location_id")
            .join(locs, on="location_id", how="left")
            .join(provs, on="provider_id", how="left")
-           .join(F.broadcast(cats), on="category_id", how="left"))
+           .join(broadcast_if_small(cats), on="category_id", how="left"))
     return out.select(
         "id", "title", "description", "price", "image_url", "category_id", "provider_id",
         "location_id", "area", "city", "state", "address", "provider_name", "provider_phone",
@@ -217,7 +218,7 @@ def listing_counts(db, category="all", query=None, location=None) -> DataFrame:
         cats = db.categories.select(F.col("id").alias("category_id"),
                                     F.col("name").alias("category_name"))
         rows = (canon.join(locs, "location_id", "left").join(provs, "provider_id", "left")
-                .join(F.broadcast(cats), "category_id", "left"))
+                .join(broadcast_if_small(cats), "category_id", "left"))
         rows = location_search(keyword_search(rows, query), location)
     else:
         rows = canon
@@ -250,11 +251,12 @@ def category_first_pages(db, page_size: int = 6) -> DataFrame:
     """
     check_page(1, page_size)
     cats = db.categories.select(F.col("id").alias("category_id"))
-    rows = listings(db).join(F.broadcast(cats), "category_id", "left_semi")
+    cats = broadcast_if_small(cats)
+    rows = listings(db).join(cats, "category_id", "left_semi")
     w = Window.partitionBy("category_id").orderBy(*ranking_order())
     top = rows.withColumn("position", F.row_number().over(w).cast("long")) \
               .where(F.col("position") <= page_size)
-    totals = canonical_services(db.services).join(F.broadcast(cats), "category_id", "left_semi") \
+    totals = canonical_services(db.services).join(cats, "category_id", "left_semi") \
         .groupBy("category_id").agg(F.count(F.lit(1)).cast("long").alias("total"))
     return top.join(totals, "category_id", "inner").select(
         "category_id", "position", "id", listing_name("title").alias("title"),

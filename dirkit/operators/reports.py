@@ -14,6 +14,7 @@ from dirkit.functions.numbers import price_value, rounded_average
 from dirkit.functions.text import listing_name, trim_ws
 from dirkit.operators import listings as L
 from dirkit.operators.ranking import page_slice, positions
+from dirkit.operators.sizing import broadcast_if_small
 
 
 def top_categories(db, k: int = 6) -> DataFrame:
@@ -35,7 +36,7 @@ def top_categories(db, k: int = 6) -> DataFrame:
         F.sum(F.col("n") * F.coalesce("rating_count", F.lit(0))).alias("wc"),
         F.sum(F.coalesce("rating_count", F.lit(0))).alias("total_ratings"))
     cats = db.categories.select(F.col("id").alias("category_id"), "name", "image_url")
-    rows = per_cat.join(F.broadcast(cats), "category_id", "inner")
+    rows = per_cat.join(broadcast_if_small(cats), "category_id", "inner")
     order = [F.col("service_count").desc(), F.col("category_id").asc()]
     top = page_slice(rows, order, 1, k)
     return top.select("position", F.col("category_id").alias("id"), "name", "image_url",
@@ -219,7 +220,7 @@ def owner_portfolio(db, user_id: int | None = None) -> DataFrame:
     cats = db.categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
     svc = (db.services.where(F.col("provider_id").isNotNull())
            .join(provs.select("provider_id"), "provider_id", "left_semi")
-           .join(F.broadcast(cats), "category_id", "left")
+           .join(broadcast_if_small(cats), "category_id", "left")
            .groupBy("provider_id")
            .agg(F.sort_array(F.collect_list(F.struct(*SERVICE_STRUCT))).alias("services")))
     empty = F.array().cast("array<struct<id:bigint,title:string,description:string,price:string,"
