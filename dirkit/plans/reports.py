@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dirkit.operators import activity as A
 from dirkit.operators import browse as B
 from dirkit.operators import listings as L
 from dirkit.operators import reports as R
@@ -129,3 +130,19 @@ def listing_cards(spark: SparkSession, root: str) -> DataFrame:
     """Listing cards of every ranked listing."""
     ranked = L.search_listings(load_directory(spark, root))
     return B.listing_cards(ranked)
+
+
+def category_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Listings, providers and rated providers per category and place."""
+    return A.category_coverage(load_directory(spark, root))
+
+
+def provider_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings and claims per provider and month."""
+    return A.provider_activity_report(load_directory(spark, root))
+
+
+def stale_listings(spark: SparkSession, root: str, as_of=None, days: int = 180) -> DataFrame:
+    """Providers without activity in the ``days`` before ``as_of`` (default:
+    the newest logged request)."""
+    return A.stale_listings(load_directory(spark, root), as_of, days)
