@@ -38,7 +38,10 @@ def greedy_accept(rows: DataFrame, order_col: str, keys: Sequence[str],
     nothing; a key with very many rows is reduced by partial aggregation
     before its shuffle.
     """
-    undecided = rows
+    # The first round reads its input once per key and again for the
+    # anti-join; writing it once keeps an upstream pipeline from running
+    # that many times.
+    undecided = materialize(rows, "greedy-input")
     accepted: DataFrame | None = None
     for _ in range(max_rounds):
         ready = undecided
