@@ -12,7 +12,8 @@ checkpoint folder so lineage stays short and a lost executor recomputes one
 round only.
 
 :func:`connected_groups` labels the connected components of a bipartite
-row-key graph by minimum-label propagation, also round by round.
+row-key graph by minimum-label propagation with pointer jumping, also round by
+round.
 """
 
 from __future__ import annotations
@@ -71,8 +72,13 @@ def connected_groups(links: DataFrame, node_col: str, key_col: str,
     smallest node id of its component.
 
     Each round, every key takes the smallest label among its nodes and every
-    node the smallest label among its keys; labels only decrease, and the loop
-    stops when no label changes.
+    node the smallest label among its keys (hooking); then every node takes
+    the label of the node its label names, when smaller (pointer jumping).
+    Labels are always node ids of the same component and only decrease, so
+    the loop stops exactly when every component carries its smallest id.
+    Pointer jumping shortens chains of labels geometrically, so a long chain
+    of shared keys needs a number of rounds logarithmic, not linear, in its
+    length.
     """
     pairs = materialize(links.select(node_col, key_col).distinct(), "cc-links")
     labels = pairs.select(node_col).distinct().withColumn("label", F.col(node_col))
@@ -80,10 +86,14 @@ def connected_groups(links: DataFrame, node_col: str, key_col: str,
         key_label = pairs.join(labels, node_col).groupBy(key_col).agg(F.min("label").alias("kl"))
         proposed = (pairs.join(key_label, key_col).groupBy(node_col)
                     .agg(F.min("kl").alias("nl")))
+        hooked = (labels.join(proposed, node_col, "left")
+                  .select(node_col, F.col("label").alias("_old"),
+                          F.least("label", F.coalesce("nl", "label")).alias("label")))
+        parents = hooked.select(F.col(node_col).alias("_parent"), F.col("label").alias("_pl"))
+        jumped = hooked.join(parents, F.col("label") == F.col("_parent"), "left").select(
+            node_col, "_old", F.least("label", F.coalesce("_pl", "label")).alias("label"))
         updated = materialize(
-            labels.join(proposed, node_col, "left")
-            .select(node_col, F.least("label", F.coalesce("nl", "label")).alias("label"),
-                    (F.coalesce("nl", "label") < F.col("label")).alias("changed")),
+            jumped.select(node_col, "label", (F.col("label") < F.col("_old")).alias("changed")),
             "cc-labels")
         if updated.where("changed").isEmpty():
             return updated.select(node_col, F.col("label").alias("group_id"))
