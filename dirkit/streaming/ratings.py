@@ -3,9 +3,10 @@
 Each micro-batch folds its 'rate' requests into a per-(user, provider) state
 with order-independent aggregates -- the applied request with the highest seq
 per pair, and the pair's first seq and time -- so redelivered or late requests
-and any split into batches give the same state.  The summary is then
-recomputed from the stored ratings and that state and committed as a new
-version together with the state.
+and any split into batches give the same state.  A provider's summary depends
+only on its own ratings and pairs, so each batch recomputes the summary of the
+providers it touches, carries every other provider's row over from the
+previous version, and commits the new summary together with the state.
 """
 
 from __future__ import annotations
@@ -62,6 +63,17 @@ def summary_from_pairs(pairs: DataFrame, ratings: DataFrame, users: DataFrame,
     return rating_summary(providers, merged)
 
 
+def updated_summary(prev_summary: DataFrame, touched: DataFrame, pairs: DataFrame,
+                    ratings: DataFrame, users: DataFrame, providers: DataFrame) -> DataFrame:
+    """The previous summary with the rows of the ``touched`` provider ids
+    recomputed from their ratings and pairs; the other rows are kept."""
+    ids = touched.select(F.col("provider_id").alias("id"))
+    fresh = summary_from_pairs(pairs.join(touched, "provider_id", "left_semi"),
+                               ratings.join(touched, "provider_id", "left_semi"), users,
+                               providers.join(ids, "id", "left_semi"))
+    return prev_summary.join(touched, "provider_id", "left_anti").unionByName(fresh)
+
+
 def start_rating_summary(requests_stream: DataFrame, ratings: DataFrame, users: DataFrame,
                          providers: DataFrame, state_dir: str, checkpoint_dir: str,
                          available_now: bool = True) -> StreamingQuery:
@@ -72,11 +84,16 @@ def start_rating_summary(requests_stream: DataFrame, ratings: DataFrame, users:
         spark = df.sparkSession
         prev = latest_version(spark, state_dir, before=batch_id)
         prev_pairs = read_version_table(spark, prev, "pairs") if prev else None
-        pairs = fold_pairs(prev_pairs, _applied(df, users, providers))
+        prev_summary = (read_version_table(spark, prev, "summary") if prev
+                        else rating_summary(providers, ratings))
+        applied = _applied(df, users, providers)
+        pairs = fold_pairs(prev_pairs, applied)
         folder = new_version_folder(state_dir, batch_id)
         write_table(pairs, folder, "pairs")
         pairs = read_version_table(spark, folder, "pairs")
-        write_table(summary_from_pairs(pairs, ratings, users, providers), folder, "summary")
+        touched = applied.select("provider_id").distinct()
+        write_table(updated_summary(prev_summary, touched, pairs, ratings, users, providers),
+                    folder, "summary")
         commit_version(spark, state_dir, batch_id, folder)
 
     writer = (requests_stream.writeStream.foreachBatch(on_batch)
