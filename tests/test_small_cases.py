@@ -199,3 +199,30 @@ def test_second_approval_for_same_user_stays_pending(spark):
     assert status == {100: "approved", 101: "pending"}
     owner = {r["id"]: (r["user_id"], r["verified"]) for r in m.tables["providers"].collect()}
     assert owner == {10: (5, True), 11: (None, False)}
+
+
+def test_known_providers_match_on_lowercased_trimmed_name_or_email(spark):
+    stored = frame(spark, "providers", [
+        provider(1, "  ÉCOLE Bright  ", email=" Info@Bright.NG "),
+        provider(2, "Two  Spaces Ltd"),                  # inner spaces are kept as they are
+        provider(3, "No Email Co")])                       # NULL email matches nothing
+    valid = spark.createDataFrame([
+        ("f", 1, "école bright", None), ("f", 2, "Other", "info@bright.ng"),
+        ("f", 3, "Two Spaces Ltd", None), ("f", 4, "Fresh Co", None), ("f", 5, "Fresh Co", "x@y.z")],
+        "source string, row_no long, business_name string, email string")
+    kept = FD.drop_known_providers(valid, stored)
+    assert sorted(r["row_no"] for r in kept.collect()) == [3, 4, 5]
+
+
+def test_backfill_fills_only_a_missing_first_service_location(spark):
+    providers = frame(spark, "providers", [
+        provider(1, "Acme", imported=True), provider(2, "Bolt", imported=True),
+        provider(3, "Cora", imported=True), provider(4, "Dove")])      # 4 is not imported
+    services = frame(spark, "services", [
+        service(10, "a", 1, 1, None), service(11, "b", 1, 1, None),    # first of 1 lacks a location
+        service(20, "c", 1, 2, 5), service(21, "d", 1, 2, None),       # first of 2 has one already
+        service(40, "e", 1, 4, None)])
+    name_locations = spark.createDataFrame([("Acme", 7), ("Bolt", 8), ("Cora", 9), ("Dove", 6)],
+                                           "business_name string, location_id long")
+    got = [tuple(r) for r in FD.backfill_locations(providers, services, name_locations).collect()]
+    assert got == [(10, 1, 7)]
