@@ -22,7 +22,9 @@ def _clean(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return iso_timestamp(c)
     if isinstance(dtype, T.StructType):
-        return F.struct(*[_clean(c[f.name], f.dataType).alias(f.name) for f in dtype.fields])
+        # A NULL struct stays NULL instead of becoming a struct of NULL fields.
+        return F.when(c.isNotNull(),
+                      F.struct(*[_clean(c[f.name], f.dataType).alias(f.name) for f in dtype.fields]))
     if isinstance(dtype, T.ArrayType):
         return F.transform(c, lambda e: _clean(e, dtype.elementType))
     return c
