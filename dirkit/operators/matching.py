@@ -9,7 +9,7 @@ newly accepted row.  Rows are only ever decided the way the sequential walk
 decides them, and each round decides at least the earliest undecided row.  On
 real data a handful of rounds suffice; each round's state is written to the
 checkpoint folder so lineage stays short and a lost executor recomputes one
-round only.
+round only.  The round folders are removed once the result is written.
 
 :func:`connected_groups` labels the connected components of a bipartite
 row-key graph by minimum-label propagation with pointer jumping, also round by
@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dirkit.sources.storage import materialize
+from dirkit.sources.storage import ScratchFolders, materialize
 
 
 class RoundLimitExceeded(RuntimeError):
@@ -42,7 +42,8 @@ def greedy_accept(rows: DataFrame, order_col: str, keys: Sequence[str],
     # The first round reads its input once per key and again for the
     # anti-join; writing it once keeps an upstream pipeline from running
     # that many times.
-    undecided = materialize(rows, "greedy-input")
+    scratch = ScratchFolders(rows.sparkSession)
+    undecided = scratch.write(rows, "greedy-input")
     accepted: DataFrame | None = None
     for _ in range(max_rounds):
         ready = undecided
@@ -52,15 +53,18 @@ def greedy_accept(rows: DataFrame, order_col: str, keys: Sequence[str],
             ready = (ready.join(first, on=k, how="left")
                      .where(F.col(k).isNull() | (F.col(order_col) == F.col("_first")))
                      .drop("_first"))
-        winners = materialize(ready, "greedy-winners")
+        winners = scratch.write(ready, "greedy-winners")
         accepted = winners if accepted is None else accepted.unionByName(winners)
         remaining = undecided.join(winners.select(order_col), order_col, "left_anti")
         for k in keys:
             taken = winners.where(F.col(k).isNotNull()).select(k).distinct()
             remaining = remaining.join(taken, on=k, how="left_anti")
-        undecided = materialize(remaining.select(*rows.columns), "greedy-undecided")
+        undecided = scratch.write(remaining.select(*rows.columns), "greedy-undecided")
         if undecided.isEmpty():
-            return materialize(accepted, "greedy-accepted")
+            result = materialize(accepted, "greedy-accepted")
+            scratch.remove_all()
+            return result
+    scratch.remove_all()
     raise RoundLimitExceeded(f"greedy_accept needed more than {max_rounds} rounds")
 
 
@@ -80,7 +84,8 @@ def connected_groups(links: DataFrame, node_col: str, key_col: str,
     of shared keys needs a number of rounds logarithmic, not linear, in its
     length.
     """
-    pairs = materialize(links.select(node_col, key_col).distinct(), "cc-links")
+    scratch = ScratchFolders(links.sparkSession)
+    pairs = scratch.write(links.select(node_col, key_col).distinct(), "cc-links")
     labels = pairs.select(node_col).distinct().withColumn("label", F.col(node_col))
     for _ in range(max_rounds):
         key_label = pairs.join(labels, node_col).groupBy(key_col).agg(F.min("label").alias("kl"))
@@ -92,10 +97,12 @@ def connected_groups(links: DataFrame, node_col: str, key_col: str,
         parents = hooked.select(F.col(node_col).alias("_parent"), F.col("label").alias("_pl"))
         jumped = hooked.join(parents, F.col("label") == F.col("_parent"), "left").select(
             node_col, "_old", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-        updated = materialize(
+        updated = scratch.write(
             jumped.select(node_col, "label", (F.col("label") < F.col("_old")).alias("changed")),
             "cc-labels")
         if updated.where("changed").isEmpty():
+            scratch.remove_all(keep=updated)
             return updated.select(node_col, F.col("label").alias("group_id"))
         labels = updated.select(node_col, "label")
+    scratch.remove_all()
     raise RoundLimitExceeded(f"connected_groups needed more than {max_rounds} rounds")

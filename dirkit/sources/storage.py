@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,53 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class ScratchFolders:
+    """Intermediate folders written by one iterative job.
+
+    Each round of an iterative job writes its state under the checkpoint
+    folder to cut lineage; once the job's result is written, the round
+    folders are read by nothing and :meth:`remove_all` deletes them, so the
+    space a job leaves behind does not grow with its number of rounds.  Only
+    folders written through :meth:`write` in this run are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def write(self, df: DataFrame, label: str) -> DataFrame:
+        """Like :func:`materialize`, remembering the folder for removal."""
+        path = fresh_folder(self.spark, label)
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def remove_all(self, keep: DataFrame | None = None) -> None:
+        """Delete every remembered folder except those ``keep`` reads from."""
+        kept = [_path_part(f) for f in keep.inputFiles()] if keep is not None else []
+        for path in self.paths:
+            prefix = _path_part(path) + "/"
+            # Paths are compared without scheme and authority, so a doubtful
+            # match keeps a folder rather than deleting one still read.
+            if not any(f.startswith(prefix) for f in kept):
+                remove_folder(self.spark, path)
+        self.paths = []
+
+
+def _path_part(path: str) -> str:
+    return urlparse(path).path.rstrip("/") if "://" in path or path.startswith("file:") \
+        else path.rstrip("/")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` recursively through the cluster's Hadoop file system
+    (HDFS, object stores or local disk alike)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
 def write_table(df: DataFrame, folder: str, name: str) -> str:
     """Write table ``name`` as ``<folder>/<name>.parquet`` (a new folder; fails
     rather than overwrite) and return its path."""

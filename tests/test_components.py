@@ -1,10 +1,13 @@
 """Connected groups over (node, key) links against a union-find on the driver."""
 
+import glob
+import os
 import random
 
 import pytest
 
 from dirkit.operators.matching import connected_groups
+from dirkit.sources.storage import checkpoint_root
 
 
 def union_find_groups(links):
@@ -49,3 +52,13 @@ def test_random_graphs_match_union_find(spark, seed):
     links = [(rng.randrange(300), f"k{rng.randrange(250)}") for _ in range(400)]
     links += [(7, "solo")]   # a key with one node only
     assert spark_groups(spark, links) == union_find_groups(links)
+
+
+def test_round_folders_are_removed(spark):
+    root = os.path.join(checkpoint_root(spark).replace("file:", ""), "dirkit")
+    before = set(glob.glob(os.path.join(root, "cc-*")))
+    links = [(1, "a"), (2, "a"), (2, "b"), (3, "b")]
+    got = spark_groups(spark, links)
+    assert got == {1: 1, 2: 1, 3: 1}
+    # Only the final labels stay: the result is read from them.
+    assert len(set(glob.glob(os.path.join(root, "cc-*"))) - before) == 1
