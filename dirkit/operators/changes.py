@@ -23,7 +23,7 @@ from dirkit.functions import documents as J
 from dirkit.functions.text import trim_ws
 from dirkit.operators.matching import greedy_accept
 from dirkit.operators.ranking import positions
-from dirkit.operators.sizing import broadcast_if_small
+from dirkit.operators.sizing import broadcast_if_small, left_join_spreading_nulls
 
 
 @dataclass
@@ -416,9 +416,10 @@ def attribute_requests(requests: DataFrame, sessions: DataFrame, users: DataFram
     sess = sessions.select("token_hash", F.col("user_id").alias("_su"), F.col("created_at").alias("_sc"),
                            F.col("expires_at").alias("_se"))
     us = users.select(F.col("id").alias("_su"), F.col("is_admin").alias("_admin"))
-    j = (reqs.withColumn("token_hash", F.when(F.col("token").isNotNull() & (F.col("token") != ""),
-                                               token_hash(F.col("token"))))
-         .join(sess, "token_hash", "left").join(us, "_su", "left"))
+    hashed = reqs.withColumn("token_hash", F.when(F.col("token").isNotNull() & (F.col("token") != ""),
+                                                  token_hash(F.col("token"))))
+    j = left_join_spreading_nulls(left_join_spreading_nulls(hashed, sess, "token_hash", spread_by="seq"),
+                                  us, "_su", spread_by="seq")
     label = _first_reason(
         (F.col("token").isNull() | (F.col("token") == ""), "no_token"),
         (F.col("_sc").isNull() | (F.col("_sc") > F.col("ts")), "unknown_session"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dirkit.functions.numbers import rounded_average
 from dirkit.functions.text import joined_text, like_contains, listing_name, query_terms
 from dirkit.operators.ranking import page_slice, positions
-from dirkit.operators.sizing import broadcast_if_small
+from dirkit.operators.sizing import broadcast_if_small, left_join_spreading_nulls
 
 #: Fields that keyword search looks in, in the order they are joined.
 KEYWORD_FIELDS = ("title", "description", "provider_name", "category_name",
@@ -83,17 +83,19 @@ def enrich_services(services: DataFrame, locations: DataFrame, providers: DataFr
     except ``provider_verified`` (false) and the rating (0.0 and 0).  The
     categories table is a small catalogue and is broadcast after a row-count
     check; the other joins are left to adaptive execution, which splits a hot
-    provider's partition (a chain with a tenth of all services) across tasks.
+    provider's partition (a chain with a tenth of all services) across tasks,
+    and services without a location or provider are spread over many tasks
+    instead of meeting in the one that owns the NULL key.
     """
     locs = locations.select(F.col("id").alias("location_id"), "area", "city", "state",
                             "address", *location_extra)
     cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
     provs = provider_dimension(providers, ratings, provider_extra)
-    out = (services.select("id", "title", "description", "price", "image_url",
-                           "category_id", "provider_id", "location_id")
-           .join(locs, on="location_id", how="left")
-           .join(provs, on="provider_id", how="left")
-           .join(broadcast_if_small(cats), on="category_id", how="left"))
+    svc = services.select("id", "title", "description", "price", "image_url",
+                          "category_id", "provider_id", "location_id")
+    out = left_join_spreading_nulls(svc, locs, "location_id", spread_by="id")
+    out = left_join_spreading_nulls(out, provs, "provider_id", spread_by="id")
+    out = out.join(broadcast_if_small(cats), on="category_id", how="left")
     return out.select(
         "id", "title", "description", "price", "image_url", "category_id", "provider_id",
         "location_id", "area", "city", "state", "address", "provider_name", "provider_phone",

@@ -1,12 +1,15 @@
-"""Connected groups over (node, key) links against a union-find on the driver."""
+"""Connected groups over (node, key) links against a union-find on the driver,
+and the NULL-spreading left join against a plain left join."""
 
 import glob
 import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from dirkit.operators.matching import connected_groups
+from dirkit.operators.sizing import left_join_spreading_nulls
 from dirkit.sources.storage import checkpoint_root
 
 
@@ -62,3 +65,13 @@ def test_round_folders_are_removed(spark):
     assert got == {1: 1, 2: 1, 3: 1}
     # Only the final labels stay: the result is read from them.
     assert len(set(glob.glob(os.path.join(root, "cc-*"))) - before) == 1
+
+
+def test_null_keys_spread_and_match_nothing(spark):
+    left = spark.createDataFrame([(i, None if i % 3 else i % 7) for i in range(300)], "id long, k long")
+    right = spark.createDataFrame([(k, f"v{k}") for k in range(7)] + [(None, "null key")], "k long, v string")
+    got = left_join_spreading_nulls(left, right, "k", spread_by="id")
+    want = left.join(right, "k", "left")
+    assert sorted(map(tuple, got.select("id", "k", "v").collect())) == \
+        sorted(map(tuple, want.select("id", "k", "v").collect()))
+    assert got.where(F.col("k").isNull() & F.col("v").isNotNull()).count() == 0
