@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dirkit.functions.numbers import rounded_average
 from dirkit.operators import listings as L
-from dirkit.operators.sizing import broadcast_if_small
+from dirkit.operators.sizing import broadcast_if_small, left_join_spreading_nulls
 
 
 def category_coverage(db) -> DataFrame:
@@ -25,9 +25,9 @@ def category_coverage(db) -> DataFrame:
     listings, distinct providers and distinct rated providers (at least one
     rating) there are.  Listings without a location count under NULL city and
     state; listings of an unknown category keep their id with a NULL name."""
-    canon = L.canonical_services(db.services).select("category_id", "provider_id", "location_id")
+    canon = L.canonical_services(db.services).select("id", "category_id", "provider_id", "location_id")
     locs = db.locations.select(F.col("id").alias("location_id"), "city", "state")
-    per_provider = (canon.join(locs, "location_id", "left")
+    per_provider = (left_join_spreading_nulls(canon, locs, "location_id", spread_by="id")
                     .groupBy("category_id", "city", "state", "provider_id")
                     .agg(F.count(F.lit(1)).alias("_n")))
     rated = db.ratings.select("provider_id").distinct().withColumn("_rated", F.lit(True))

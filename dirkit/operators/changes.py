@@ -334,7 +334,7 @@ def delete_providers(providers: DataFrame, services: DataFrame, locations: DataF
         (F.col("_p").isNull() | (F.col("_dseq") < F.col("seq")), "unknown_provider"),
         (F.col("_owner").isNull() | (F.col("_owner") != F.col("user_id")), "forbidden"),
         (F.col("_rated").isNotNull(), "has_ratings"), ok="deleted").alias("outcome"))
-    svc = services.join(gone, "provider_id", "left")
+    svc = left_join_spreading_nulls(services, gone, "provider_id", spread_by="id")
     dead_svc = svc.where(F.col("_dseq").isNotNull())
     # A location goes when every service using it is deleted; the request that
     # deletes the last of them deletes the location.

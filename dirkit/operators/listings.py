@@ -219,7 +219,8 @@ def listing_counts(db, category="all", query=None, location=None) -> DataFrame:
                                     F.col("business_name").alias("provider_name"))
         cats = db.categories.select(F.col("id").alias("category_id"),
                                     F.col("name").alias("category_name"))
-        rows = (canon.join(locs, "location_id", "left").join(provs, "provider_id", "left")
+        rows = left_join_spreading_nulls(canon, locs, "location_id", spread_by="id")
+        rows = (left_join_spreading_nulls(rows, provs, "provider_id", spread_by="id")
                 .join(broadcast_if_small(cats), "category_id", "left"))
         rows = location_search(keyword_search(rows, query), location)
     else:

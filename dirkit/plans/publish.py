@@ -12,6 +12,7 @@ from dirkit.functions.text import card_title, import_name, import_title, listing
 from dirkit.operators import browse as B
 from dirkit.operators import listings as L
 from dirkit.operators import reports as R
+from dirkit.operators.sizing import left_join_spreading_nulls
 from dirkit.sources.sinks import export_json as write_json
 from dirkit.sources.storage import fresh_folder
 from dirkit.sources.tables import load_directory
@@ -28,7 +29,7 @@ def clean_titles(spark: SparkSession, root: str) -> DataFrame:
     """Every service title cleaned in import style and listing-card style."""
     db = load_directory(spark, root)
     names = db.providers.select(F.col("id").alias("provider_id"), F.col("business_name").alias("_name"))
-    s = db.services.join(names, "provider_id", "left")
+    s = left_join_spreading_nulls(db.services, names, "provider_id", spread_by="id")
     return s.select("id", import_title("title", "_name").alias("import_title"),
                     card_title("title").alias("card_title"))
 
