@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dirkit.operators.sizing import left_join_spreading_nulls
 from dirkit.sources.storage import ScratchFolders, materialize
 
 
@@ -36,8 +37,9 @@ def greedy_accept(rows: DataFrame, order_col: str, keys: Sequence[str],
     where rows conflict when they share a non-NULL value of any of ``keys``.
 
     Returns the accepted rows (all input columns).  A NULL key conflicts with
-    nothing; a key with very many rows is reduced by partial aggregation
-    before its shuffle.
+    nothing, and rows without a key are spread over many tasks rather than
+    meeting in one; a key with very many rows is reduced by partial
+    aggregation before its shuffle.
     """
     # The first round reads its input once per key and again for the
     # anti-join; writing it once keeps an upstream pipeline from running
@@ -50,7 +52,7 @@ def greedy_accept(rows: DataFrame, order_col: str, keys: Sequence[str],
         for k in keys:
             first = (undecided.where(F.col(k).isNotNull()).groupBy(k)
                      .agg(F.min(order_col).alias("_first")))
-            ready = (ready.join(first, on=k, how="left")
+            ready = (left_join_spreading_nulls(ready, first, k, spread_by=order_col)
                      .where(F.col(k).isNull() | (F.col(order_col) == F.col("_first")))
                      .drop("_first"))
         winners = scratch.write(ready, "greedy-winners")
@@ -58,7 +60,8 @@ def greedy_accept(rows: DataFrame, order_col: str, keys: Sequence[str],
         remaining = undecided.join(winners.select(order_col), order_col, "left_anti")
         for k in keys:
             taken = winners.where(F.col(k).isNotNull()).select(k).distinct()
-            remaining = remaining.join(taken, on=k, how="left_anti")
+            remaining = left_join_spreading_nulls(remaining, taken, k, spread_by=order_col,
+                                                  how="left_anti")
         undecided = scratch.write(remaining.select(*rows.columns), "greedy-undecided")
         if undecided.isEmpty():
             result = materialize(accepted, "greedy-accepted")

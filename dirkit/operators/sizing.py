@@ -32,10 +32,11 @@ NULL_KEY_BUCKETS = 1024
 
 
 def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str, spread_by: str,
-                              buckets: int = NULL_KEY_BUCKETS) -> DataFrame:
-    """``left.join(right, key, "left")`` for a ``left`` in which many rows may
+                              buckets: int = NULL_KEY_BUCKETS, how: str = "left") -> DataFrame:
+    """``left.join(right, key, how)`` for a ``left`` in which many rows may
     have a NULL ``key`` (services without a location, requests without a
-    token).
+    token, feed records without an email).  ``how`` is ``"left"`` or
+    ``"left_anti"``; both keep a row with a NULL key, unmatched.
 
     A NULL key matches nothing, but a shuffle join still sends all such rows
     to the one task that owns the hash of NULL.  Here the join also runs on a
@@ -44,6 +45,8 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str, sprea
     spread over ``buckets`` tasks.  The salt is deterministic, so a recomputed
     task sends every row where it went before.
     """
+    if how not in ("left", "left_anti"):
+        raise ValueError(f"how must be 'left' or 'left_anti', got {how!r}")
     salt = "_null_salt"
     spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)) + 1)
     salted = left.withColumn(salt, F.coalesce(spread, F.lit(0)).cast("int"))
@@ -51,4 +54,4 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str, sprea
     # literal 0, so the optimizer cannot fold it out of the join keys.  Right
     # rows with a NULL key match nothing whatever their salt.
     right_salt = F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("int")
-    return salted.join(right.withColumn(salt, right_salt), [key, salt], "left").drop(salt)
+    return salted.join(right.withColumn(salt, right_salt), [key, salt], how).drop(salt)
