@@ -113,7 +113,8 @@ def submit_claims(claims: DataFrame, providers: DataFrame, requests: DataFrame)
                              F.col("verified").alias("_verified"), F.col("user_id").alias("_owner"))
     active = (claims.where(F.col("status").isin("pending", "approved"))
               .select("user_id", "provider_id").distinct().withColumn("_active", F.lit(True)))
-    j = (reqs.join(provs, "provider_id", "left").join(_owned(providers), "user_id", "left")
+    j = left_join_spreading_nulls(reqs, provs, "provider_id", spread_by="seq")
+    j = (left_join_spreading_nulls(j, _owned(providers), "user_id", spread_by="seq")
          .join(active, ["user_id", "provider_id"], "left"))
     owns_other = (F.col("own_min").isNotNull()
                   & ((F.col("own_min") != F.col("provider_id")) | (F.col("own_max") != F.col("provider_id"))))
@@ -157,8 +158,10 @@ def decide_claims(claims: DataFrame, providers: DataFrame, users: DataFrame,
     cl = claims.select(F.col("id").alias("claim_id"), "user_id", "provider_id",
                        F.col("status").alias("_status"))
     stored_p = providers.select(F.col("id").alias("provider_id"), F.lit(True).alias("_p"))
-    r = (reqs.join(admins, "admin_id", "left").join(cl, "claim_id", "left")
-         .join(stored_p, "provider_id", "left").join(_owned(providers), "user_id", "left"))
+    r = reqs
+    for right, key in ((admins, "admin_id"), (cl, "claim_id"), (stored_p, "provider_id"),
+                       (_owned(providers), "user_id")):
+        r = left_join_spreading_nulls(r, right, key, spread_by="seq")
     valid = r.where(F.col("_admin").isNotNull() & F.col("_status").isNotNull())
     first_reject = (valid.where(F.col("action") == "reject_claim").groupBy("claim_id")
                     .agg(F.min("seq").alias("_first_reject")))
@@ -220,7 +223,8 @@ def set_verification(providers: DataFrame, users: DataFrame, requests: DataFrame
     reqs = batch(requests, "verify", "unverify")
     admins = users.where(F.col("is_admin")).select(F.col("id").alias("user_id"),
                                                    F.lit(True).alias("_admin"))
-    j = _is_stored(reqs.join(admins, "user_id", "left"), "provider_id", providers, "_p")
+    j = _is_stored(left_join_spreading_nulls(reqs, admins, "user_id", spread_by="seq"),
+                   "provider_id", providers, "_p")
     j = j.withColumn("outcome", _first_reason((F.col("_admin").isNull(), "forbidden"),
                                               (~F.col("_p"), "unknown_provider"), ok="applied"))
     last = (j.where(F.col("outcome") == "applied").groupBy("provider_id")
@@ -245,13 +249,14 @@ def update_profiles(providers: DataFrame, requests: DataFrame) -> Merge:
     bad = F.size(J.body_invalid_fields("update_profile", F.col("body"))) > 0
     owners = providers.where(F.col("user_id").isNotNull()).select("user_id").distinct() \
         .withColumn("_owner", F.lit(True))
-    j = reqs.withColumn("_bad", bad).join(owners, "user_id", "left")
+    j = left_join_spreading_nulls(reqs.withColumn("_bad", bad), owners, "user_id", spread_by="seq")
     j = j.withColumn("outcome", _first_reason((F.col("_bad"), "invalid"),
                                               (F.col("_owner").isNull(), "not_owner"), ok="applied"))
     vals = F.struct(*[trim_ws(J.json_string(v, f)).alias(f) for f in PROFILE_FIELDS])
     last = (j.where(F.col("outcome") == "applied").withColumn("_vals", vals)
             .groupBy("user_id").agg(F.max_by("_vals", "seq").alias("_new")))
-    hit = providers.join(last, "user_id", "left")
+    # Ownerless providers (NULL user_id) can be most of the table.
+    hit = left_join_spreading_nulls(providers, last, "user_id", spread_by="id")
     new_providers = hit.select(*[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
                                  if c in PROFILE_FIELDS else F.col(c) for c in providers.columns])
     changed = hit.where(F.col("_new").isNotNull()).select(
@@ -287,9 +292,10 @@ def add_services(providers: DataFrame, services: DataFrame, categories: DataFram
               .agg(F.min_by("location_id", "id").alias("_loc"))
               .withColumnRenamed("provider_id", "_pid").withColumn("_has", F.lit(True)))
     cats = categories.select(F.col("id").alias("_cat"), F.col("image_url").alias("_cat_image"))
-    j = (reqs.withColumn("_bad", bad).withColumn("_cat", J.json_long(v, "category_id"))
-         .join(owned, "user_id", "left").join(broadcast_if_small(cats), "_cat", "left")
-         .join(firsts, "_pid", "left"))
+    j = reqs.withColumn("_bad", bad).withColumn("_cat", J.json_long(v, "category_id"))
+    j = left_join_spreading_nulls(j, owned, "user_id", spread_by="seq")
+    j = (j.join(broadcast_if_small(cats), "_cat", "left")
+         .transform(lambda d: left_join_spreading_nulls(d, firsts, "_pid", spread_by="seq")))
     j = j.withColumn("outcome", _first_reason(
         (F.col("_bad"), "invalid"), (F.col("_pid").isNull(), "not_owner"),
         (F.col("_cat_image").isNull(), "unknown_category"), (F.col("_has").isNull(), "no_location"),
@@ -511,11 +517,12 @@ def register_providers(db, requests: DataFrame) -> Merge:
     users = db.users.select(F.col("id").alias("user_id"), F.col("email").alias("_email"))
     owners = db.providers.where(F.col("user_id").isNotNull()).select("user_id").distinct() \
         .withColumn("_owner", F.lit(True))
-    j = judged.join(users, "user_id", "left").join(owners, "user_id", "left")
+    j = left_join_spreading_nulls(left_join_spreading_nulls(judged, users, "user_id", spread_by="seq"),
+                                  owners, "user_id", spread_by="seq")
     passing = j.where(F.col("_email").isNotNull() & ~F.col("_bad") & F.col("_owner").isNull()
                       & F.col("_unknown").isNull())
     first = passing.groupBy("user_id").agg(F.min("seq").alias("_cseq"))
-    j = j.join(first, "user_id", "left")
+    j = left_join_spreading_nulls(j, first, "user_id", spread_by="seq")
     outcome = _first_reason(
         (F.col("_email").isNull(), "no_user"), (F.col("_bad"), "invalid"),
         (F.col("_owner").isNotNull() | (F.col("_cseq") < F.col("seq")), "has_provider"),
