@@ -17,6 +17,9 @@ their own; items that repeat an ``item_id`` or have a null one are searched each
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -116,34 +119,56 @@ class _Items:
                 yield text, item, shared / len(wanted)
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, item_id, containment) for every document that holds at least ``percent`` of the ``k``-word shingles
-    of a benchmark item."""
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+def _blocks(benchmark: DataFrame):
+    """The benchmark as (ids, texts) in blocks of bounded size, shared with all tasks."""
     benchmark = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = size // BLOCK_CHARACTERS + 1
-    found = None
     for number in range(n_blocks):
-        block = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == number).orderBy("item_id", "text").collect()
-        part = _search(documents, [r["item_id"] for r in block], [r["text"] for r in block], k, percent)
-        found = part if found is None else found.unionByName(part)
-    return found
+        block = benchmark.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(n_blocks)) == number).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(tuple(zip(*sorted(map(tuple, block), key=repr))) or ((), ()))
 
 
-def _search(documents: DataFrame, ids: list, texts: list, k: int, percent: int) -> DataFrame:
-    block = documents.sparkSession.sparkContext.broadcast((ids, texts))
-
-    def search(frames):
-        items = _Items(*block.value, k)
-        for frame in frames:
-            docs, rows = frame["doc_id"].tolist(), []
-            for first, raw in buffers(frame["text"].tolist()):
-                rows += [(docs[first + text], items.ids[item], share) for text, item, share in items.contained(raw, percent)]
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "containment"]).astype(
-                {"doc_id": "Int64", "item_id": "Int64", "containment": "float64"})
+def find_contamination(documents: DataFrame, benchmark: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, item_id, containment) for every document that holds at least ``percent`` of the ``k``-word shingles
+    of a benchmark item."""
+    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
-    return documents.mapInPandas(search, "doc_id long, item_id long, containment double")
+    def search_for(block):
+        def search(frames):
+            items = _Items(*block.value, k)
+            for frame in frames:
+                docs, rows = frame["doc_id"].tolist(), []
+                for first, raw in buffers(frame["text"].tolist()):
+                    rows += [(docs[first + text], items.ids[item], share)
+                             for text, item, share in items.contained(raw, percent)]
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "containment"]).astype(
+                    {"doc_id": "Int64", "item_id": "Int64", "containment": "float64"})
+
+        return documents.mapInPandas(search, "doc_id long, item_id long, containment double")
+
+    return reduce(DataFrame.unionByName, map(search_for, _blocks(benchmark)))
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """The documents that contain no benchmark item."""
+
+    def clean_of(block):
+        @F.pandas_udf("boolean")
+        def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            items = _Items(*block.value, k)
+            for texts in batches:
+                kept = np.ones(len(texts), bool)
+                for first, raw in buffers(texts.tolist()):
+                    for text, _, _ in items.contained(raw, percent):
+                        kept[first + text] = False
+                yield pd.Series(kept)
+
+        return clean(F.col("text").cast("string"))
+
+    for block in _blocks(benchmark):
+        documents = documents.where(clean_of(block))
+    return documents
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

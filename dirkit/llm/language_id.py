@@ -20,7 +20,7 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dirkit.llm.words import buffers
@@ -128,29 +128,42 @@ def train(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Cont
     return ContextModel({lang: sorted(found) for lang, found in texts.items() if found})
 
 
-def predict_language(documents: DataFrame, model: ContextModel) -> DataFrame:
-    """The rows of ``documents`` (doc_id, text and any flat columns) with lang_pred, score (the probability of the
-    language among those learned) and bits_per_byte instead of the text."""
-    kept = [c for c in documents.columns if c != "text"]
+def _judge(model: ContextModel, texts: list) -> tuple[list[str], list[float], list[float]]:
+    """Language, score and bits per byte of each text."""
+    names, scores, rates = [], [], []
+    for first, raw in buffers(texts):
+        bits = model.code_lengths(raw) if model.languages else np.zeros((len(raw), 1))
+        best = bits.min(axis=1)
+        odds = 1 / np.exp2(np.maximum(best[:, None] - bits, -1000)).sum(axis=1)
+        for i, at in enumerate(bits.argmin(axis=1)):
+            text = texts[first + i]
+            letters = bool(model.languages and text and _LETTER.search(text))
+            names.append(model.languages[at] if letters else UNDETERMINED)
+            scores.append(float(odds[i]) if letters else 0.0)
+            rates.append(float(best[i]) / max(1, len(raw[i])))
+    return names, scores, rates
 
-    def predict(frames):
-        for frame in frames:
-            names, scores, rates = [], [], []
-            texts = frame.pop("text").tolist()
-            for first, raw in buffers(texts):
-                bits = model.code_lengths(raw) if model.languages else np.zeros((len(raw), 1))
-                best = bits.min(axis=1)
-                odds = 1 / np.exp2(np.maximum(best[:, None] - bits, -1000)).sum(axis=1)
-                for i, at in enumerate(bits.argmin(axis=1)):
-                    text = texts[first + i]
-                    letters = bool(model.languages and text and _LETTER.search(text))
-                    names.append(model.languages[at] if letters else UNDETERMINED)
-                    scores.append(float(odds[i]) if letters else 0.0)
-                    rates.append(best[i] / max(1, len(raw[i])))
-            yield frame.assign(lang_pred=names, score=scores, bits_per_byte=rates)
 
-    schema = documents.select(*kept).schema.add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double")
-    return documents.mapInPandas(predict, schema)
+def predict_language(text: str, model: ContextModel) -> Column:
+    """The prediction for a text column: struct<lang_pred, score, bits_per_byte>.  The score is the probability of
+    the language among those learned."""
+
+    @F.pandas_udf("lang_pred string, score double, bits_per_byte double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("lang_pred", "score", "bits_per_byte"), _judge(model, texts.tolist()))))
+
+    return predict(F.col(text).cast("string"))
+
+
+def keep_known_languages(documents: DataFrame, model: ContextModel) -> DataFrame:
+    """The documents in a language of the model: those with a letter whose code is not about as long as the text."""
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        names, _, rates = _judge(model, texts.tolist())
+        return pd.Series([n != UNDETERMINED and r <= FOREIGN_BITS for n, r in zip(names, rates)], dtype=bool)
+
+    return documents.where(known(F.col("text").cast("string")))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,4 +172,6 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     documents = documents.select("doc_id", held_out.alias("held_out"), "lang", "text")
-    return predict_language(documents.drop("lang"), train(documents.where(~F.col("held_out"))))
+    model = train(documents.where(~F.col("held_out")))
+    return documents.select("doc_id", "held_out", predict_language("text", model).alias("found")).select(
+        "doc_id", "held_out", "found.*")
