@@ -34,9 +34,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dirkit.llm.tables import written
 from dirkit.llm.words import buffers, hash_words, mix, multipliers, shingles
 from dirkit.operators.matching import connected_groups
-from dirkit.sources.storage import materialize
 
 #: Signature values per band.
 BAND_ROWS = 6
@@ -180,19 +180,19 @@ def near_duplicate_groups(documents: DataFrame, k: int = 5, percent: int = 80) -
     """Per document (doc_id, n_shingles, component_id, kept): documents whose shingle
     sets share at least ``percent`` of their union are linked, and ``component_id`` is
     the smallest ``doc_id`` reachable over links."""
-    profiled = materialize(profiles(documents, k, percent), "near-profiles")
+    profiled = written(profiles(documents, k, percent), "near-profiles")
     set_key = ["n_shingles", "set_a", "set_b"]
-    classes = materialize(
+    classes = written(
         profiled.where("n_shingles > 0 and doc_id is not null").groupBy(*set_key)
         .agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")), "near-classes")
     buckets = classes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     company = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = materialize(buckets.join(company, "bucket"), "near-buckets")
+    crowded = written(buckets.join(company, "bucket"), "near-buckets")
     central = crowded.groupBy("id").agg(F.sum("size").alias("central"))
     pivots = (crowded.join(central, "id").groupBy("bucket")
               .agg(F.max(F.struct("central", (-F.col("id")).alias("back"))).alias("top"))
               .select("bucket", (-F.col("top.back")).alias("pool")))
-    pools = materialize(crowded.join(pivots, "bucket").select("pool", "id", "n_shingles").distinct(), "near-pools")
+    pools = written(crowded.join(pivots, "bucket").select("pool", "id", "n_shingles").distinct(), "near-pools")
     sizes = pools.groupBy("pool").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).cast("int").alias("parts"))
     placed = pools.join(sizes, "pool").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     pivot_rows = (sizes.select("pool", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
@@ -201,7 +201,7 @@ def near_duplicate_groups(documents: DataFrame, k: int = 5, percent: int = 80) -
     chunks = placed.where("id != pool").select("pool", "part", "id", F.lit(False).alias("first"),
                                                F.col("id").alias("known")).unionByName(pivot_rows)
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    links = materialize(_solve(chunks, texts, k, percent), "near-links")
+    links = written(_solve(chunks, texts, k, percent), "near-links")
     split = placed.where("parts > 1")
     if not split.isEmpty():
         links = links.unionByName(_across_chunks(split, links, texts, k, percent))

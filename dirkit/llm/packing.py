@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dirkit.sources.storage import materialize
+from dirkit.llm.tables import written
 
 #: Groups that large lengths are rounded into.
 SIZE_GROUPS = 32
@@ -236,7 +236,7 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity
     packed each on its own, and other columns are not read.  No documents give no rows.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = materialize(tokenised_pieces(documents, vocabulary, capacity), "pieces")
+    pieces = written(tokenised_pieces(documents, vocabulary, capacity), "pieces")
     # A length may be very common: ranks are counted in shares of it, which follow one another.
     shared = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(RANK_SHARES)))
     sizes = shared.groupBy("length", "share").agg(F.count("*").alias("n"))

@@ -28,7 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dirkit.sources.storage import fresh_folder, materialize
+from dirkit.llm.tables import written
+from dirkit.sources.storage import fresh_folder
 
 #: Payloads of fewer bytes are always stored in full.
 MIN_SHARED_BYTES = 1000
@@ -62,7 +63,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"),
                          F.octet_length(html).alias("size"), F.sha1(F.encode(html, "UTF-8")).alias("digest"))
     # Written first, so that Spark knows its size when it plans the join and need not shuffle the pages.
-    shared = materialize(pages.where(F.col("size") >= MIN_SHARED_BYTES).groupBy("digest")
+    shared = written(pages.where(F.col("size") >= MIN_SHARED_BYTES).groupBy("digest")
                          .agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
                          .where("n > 1").drop("n"), "shared-payloads")
     mean = pages.agg(F.avg("size").alias("mean")).first()["mean"] or 0
@@ -127,7 +128,7 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_index(captures: DataFrame, folder: str) -> str:
     """Write the index of ``captures`` to the new ``folder``: sorted compressed blocks, each with its first key."""
-    captures = materialize(captures, "captures")  # range partitioning reads its input twice
+    captures = written(captures, "captures")  # range partitioning reads its input twice
     size = max(BLOCK_CAPTURES, -(-captures.count() // MAX_BLOCKS))
     columns = [c for c in captures.columns if c != "url_key"]
 
