@@ -34,8 +34,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dirkit.llm.tables import written
 from dirkit.llm.words import buffers, byte_codes, mix, powers
-from dirkit.sources.storage import materialize
 
 #: Bytes covered by the ranks of the first and of the second round.
 FIRST_RANK, SECOND_RANK = 32, 64
@@ -138,7 +138,7 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
             .withColumn("earlier", F.col("known") | (place > F.first(place).over(same_pair)))
             .withColumn("open", ~F.col("earlier") & (F.first("pair").over(same_rank) != F.last("pair").over(same_rank)))
             .where("earlier or open").select("doc", "tag", "lo", "n", "earlier"))
-    runs = materialize(runs, "repeated-runs")
+    runs = written(runs, "repeated-runs")
 
     def each_start(frames):
         for frame in frames:
@@ -160,8 +160,9 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
               .agg(F.collect_list(F.struct("lo", "n")).alias("open")))
     edges = (texts.withColumn("tag", F.crc32(F.encode("text", "UTF-8"))).join(opened, ["doc", "tag"])
              .mapInPandas(each_start, _ROW)
-             .withColumn("earlier", F.col("known") | (place > F.first(place).over(same_pair))).where("earlier"))
-    return runs.where("earlier").drop("earlier").unionByName(edges.select("doc", "tag", "lo", "n"))
+             .withColumn("earlier", F.col("known") | (place > F.first(place).over(same_pair))).where("earlier")
+             .select("doc", "tag", "lo", "n"))
+    return runs.where("earlier").drop("earlier").unionByName(written(edges, "repeated-edges"))
 
 
 def remove_repeated_strings(documents: DataFrame, length: int = 100) -> DataFrame:
