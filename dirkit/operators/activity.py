@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dirkit.functions.numbers import rounded_average
 from dirkit.operators import listings as L
-from dirkit.operators.sizing import broadcast_if_small, left_join_spreading_nulls
+from dirkit.operators.sizing import left_join_spreading_nulls
 
 
 def category_coverage(db) -> DataFrame:
@@ -38,7 +38,7 @@ def category_coverage(db) -> DataFrame:
                       F.count(F.when(F.col("_rated") & F.col("provider_id").isNotNull(), 1))
                       .cast("long").alias("rated_providers")))
     cats = db.categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
-    return (per_place.join(broadcast_if_small(cats), "category_id", "left")
+    return (per_place.join(cats, "category_id", "left")
             .select("category_id", "category_name", "city", "state", "listings", "providers",
                     "rated_providers"))
 
@@ -69,7 +69,7 @@ def provider_activity_report(db) -> DataFrame:
 def latest_log_time(requests: DataFrame) -> dt.datetime | None:
     """The time of the newest logged request, the default reference time of
     :func:`stale_listings`."""
-    return requests.select(F.max("ts")).scalar()
+    return requests.agg(F.max("ts")).first()[0]
 
 
 def stale_listings(db, as_of: dt.datetime | None = None, days: int = 180) -> DataFrame:
@@ -102,7 +102,8 @@ def stale_listings(db, as_of: dt.datetime | None = None, days: int = 180) -> Dat
                                 "verified")
     last = F.greatest("_t_named", "_t_owner")
     cutoff = F.lit(as_of - dt.timedelta(days=days))
-    return (provs.join(by_provider, "provider_id", "left").join(by_owner, "user_id", "left")
+    return (left_join_spreading_nulls(provs.join(by_provider, "provider_id", "left"), by_owner, "user_id",
+                                      spread_by="provider_id")
             .withColumn("last_activity", last)
             .where(F.col("last_activity").isNull() | (F.col("last_activity") < cutoff))
             .select("provider_id", "business_name", "verified", "last_activity",

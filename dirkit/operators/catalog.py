@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from dirkit.functions.text import DEFAULT_LISTING_IMAGE, trim_ws
 from dirkit.operators.ranking import positions
-from dirkit.operators.sizing import broadcast_if_small
 from dirkit.sources.conform import conform_schema
 
 
@@ -34,7 +33,7 @@ def resolve_keys(catalog: DataFrame, categories: DataFrame, providers: DataFrame
     cats = categories.groupBy(F.col("name").alias("category")).agg(F.max("id").alias("category_id"))
     provs = providers.groupBy("business_name").agg(F.max("id").alias("provider_id"))
     areas = locations.groupBy(F.col("area").alias("_area")).agg(F.max("id").alias("location_id"))
-    return (catalog.join(broadcast_if_small(cats), "category", "inner")
+    return (catalog.join(cats, "category", "inner")
             .join(provs, "business_name", "inner")
             .join(areas, catalog["area"].eqNullSafe(areas["_area"]), "inner").drop("_area"))
 
@@ -109,38 +108,33 @@ def seed_directory(catalog: DataFrame, categories: DataFrame, providers: DataFra
     return Seed(outcomes, all_providers, up.services)
 
 
-def category_templates(categories: DataFrame) -> DataFrame:
-    """Service templates read from each category's description, whose text
-    after the colon lists typical services ('...: pipe repair, leak detection').
-    One row per (category, template position)."""
-    items = F.split(F.regexp_extract("description", r":\s*(.*)$", 1), r",\s*")
-    return (categories.select(F.col("name").alias("category"), F.posexplode(items).alias("pos", "raw"))
-            .select("category", "pos", F.initcap(trim_ws(F.regexp_replace("raw", r"\.$", ""))).alias("service_name"))
-            .where(F.col("service_name") != ""))
-
-
-def expand_templates(templates: DataFrame, locations: DataFrame,
-                     providers_by_category: DataFrame | None = None,
-                     images_by_category: DataFrame | None = None) -> DataFrame:
-    """Service rows from per-category templates: the template at position i of
-    a category is placed in area ``areas[i mod n]`` (areas in order of first
-    appearance among locations), titled and attributed to the category's
-    provider (default 'Local Service Provider'), with the category's gallery
-    image (default the generic listing image)."""
-    areas = (locations.where(F.col("area").isNotNull()).groupBy("area").agg(F.min("id").alias("_first")))
+def expand_templates(templates: DataFrame, lookups: DataFrame, categories: DataFrame,
+                     locations: DataFrame) -> DataFrame:
+    """Starter services from the typical services of each category.
+
+    The template at position i of a category (by id) is placed in area
+    ``areas[i mod n]``, areas in order of first appearance among locations.
+    ``lookups`` gives the provider and image of a category, with defaults where
+    it has none.  Category names match without regard to case and outer spaces,
+    templates of unknown categories are left out, and a template that repeats a
+    name within its category counts once.  A missing detail is replaced by the
+    name and a missing price by 'Contact for pricing'.
+    """
+    name = lambda c: F.lower(trim_ws(F.col(c)))
+    known = categories.select(name("name").alias("_key"), F.col("name").alias("category"))
+    rows = (templates.select(name("category").alias("_key"), "id", "name", "detail", "price").join(known, "_key")
+            .groupBy("category", "name").agg(F.min(F.struct("id", "detail", "price")).alias("t")))
+    rows = positions(rows.select("category", "name", "t.*"), [F.col("id").asc()], group=["category"], name="_pos")
+    areas = locations.where(F.col("area").isNotNull()).groupBy("area").agg(F.min("id").alias("_first"))
     areas = positions(areas, [F.col("_first").asc()], name="_k").select("area", (F.col("_k") - 1).alias("_slot"))
     n_areas = areas.select(F.count(F.lit(1))).scalar()
-    t = templates.withColumn("_slot", F.pmod(F.col("pos"), n_areas))
-    if providers_by_category is not None:
-        t = t.join(providers_by_category, "category", "left")
-    else:
-        t = t.withColumn("provider", F.lit(None).cast("string"))
-    if images_by_category is not None:
-        t = t.join(broadcast_if_small(images_by_category), "category", "left")
-    else:
-        t = t.withColumn("image_url", F.lit(None).cast("string"))
-    provider = F.coalesce("provider", F.lit("Local Service Provider"))
-    return t.join(areas, "_slot", "left").select(
-        provider.alias("title"), F.col("service_name").alias("description"),
-        F.lit("Contact for pricing").alias("price"), "category", provider.alias("provider"),
-        F.col("area").alias("location"), F.coalesce("image_url", F.lit(DEFAULT_LISTING_IMAGE)).alias("image_url"))
+    given = lookups.select(name("category").alias("_key"), "provider_name", "image_url").join(
+        known, "_key").drop("_key").dropDuplicates(["category"])
+    provider = F.coalesce("provider_name", F.lit("Local Service Provider"))
+    filled = lambda c, default: F.coalesce(F.when(trim_ws(F.col(c)) != "", F.col(c)), default)
+    return (rows.withColumn("_slot", F.pmod(F.col("_pos") - 1, n_areas)).join(given, "category", "left")
+            .join(areas, "_slot", "left").select(
+                provider.alias("title"), filled("detail", F.col("name")).alias("description"),
+                filled("price", F.lit("Contact for pricing")).alias("price"), "category", provider.alias("provider"),
+                F.col("area").alias("location"),
+                F.coalesce("image_url", F.lit(DEFAULT_LISTING_IMAGE)).alias("image_url")))

@@ -23,7 +23,7 @@ from dirkit.functions import documents as J
 from dirkit.functions.text import trim_ws
 from dirkit.operators.matching import greedy_accept
 from dirkit.operators.ranking import positions
-from dirkit.operators.sizing import broadcast_if_small, left_join_spreading_nulls
+from dirkit.operators.sizing import left_join_spreading_nulls
 
 
 @dataclass
@@ -294,7 +294,7 @@ def add_services(providers: DataFrame, services: DataFrame, categories: DataFram
     cats = categories.select(F.col("id").alias("_cat"), F.col("image_url").alias("_cat_image"))
     j = reqs.withColumn("_bad", bad).withColumn("_cat", J.json_long(v, "category_id"))
     j = left_join_spreading_nulls(j, owned, "user_id", spread_by="seq")
-    j = (j.join(broadcast_if_small(cats), "_cat", "left")
+    j = (j.join(cats, "_cat", "left")
          .transform(lambda d: left_join_spreading_nulls(d, firsts, "_pid", spread_by="seq")))
     j = j.withColumn("outcome", _first_reason(
         (F.col("_bad"), "invalid"), (F.col("_pid").isNull(), "not_owner"),
@@ -338,7 +338,7 @@ def delete_providers(providers: DataFrame, services: DataFrame, locations: DataF
     j = j.join(gone, "provider_id", "left")
     out = j.select("seq", _first_reason(
         (F.col("_p").isNull() | (F.col("_dseq") < F.col("seq")), "unknown_provider"),
-        (F.col("_owner").isNull() | (F.col("_owner") != F.col("user_id")), "forbidden"),
+        (F.col("_owner").isNull() | ~F.col("_owner").eqNullSafe(F.col("user_id")), "forbidden"),
         (F.col("_rated").isNotNull(), "has_ratings"), ok="deleted").alias("outcome"))
     svc = left_join_spreading_nulls(services, gone, "provider_id", spread_by="id")
     dead_svc = svc.where(F.col("_dseq").isNotNull())
@@ -471,7 +471,7 @@ def check_references(docs: DataFrame, categories: DataFrame) -> DataFrame:
     unknown id at the lowest position and how many services have one."""
     cats = categories.select(F.col("id").alias("category_id"))
     bad = (docs.where(F.col("category_id").isNotNull())
-           .join(broadcast_if_small(cats), "category_id", "left_anti"))
+           .join(cats, "category_id", "left_anti"))
     return bad.groupBy("seq", "action").agg(
         F.min_by("category_id", "position").alias("first_unknown_category"),
         F.count(F.lit(1)).cast("long").alias("unknown_count"))
@@ -485,7 +485,7 @@ def _opt(c: str) -> Column:
 def _new_services(docs_created: DataFrame, categories: DataFrame, services: DataFrame) -> DataFrame:
     cats = categories.select(F.col("id").alias("category_id"), F.col("image_url").alias("_cat_image"))
     svc = (docs_created.where(F.col("position").isNotNull())
-           .join(broadcast_if_small(cats), "category_id", "left"))
+           .join(cats, "category_id", "left"))
     ranked = positions(svc, [F.col("_prank").asc(), F.col("position").asc()], name="_sr")
     return ranked.select(
         (_max_id(services) + F.col("_sr")).cast("long").alias("id"),

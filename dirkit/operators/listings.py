@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dirkit.functions.numbers import rounded_average
 from dirkit.functions.text import joined_text, like_contains, listing_name, query_terms
 from dirkit.operators.ranking import page_slice, positions
-from dirkit.operators.sizing import broadcast_if_small, left_join_spreading_nulls
+from dirkit.operators.sizing import left_join_spreading_nulls
 
 #: Fields that keyword search looks in, in the order they are joined.
 KEYWORD_FIELDS = ("title", "description", "provider_name", "category_name",
@@ -95,7 +95,7 @@ def enrich_services(services: DataFrame, locations: DataFrame, providers: DataFr
                           "category_id", "provider_id", "location_id")
     out = left_join_spreading_nulls(svc, locs, "location_id", spread_by="id")
     out = left_join_spreading_nulls(out, provs, "provider_id", spread_by="id")
-    out = out.join(broadcast_if_small(cats), on="category_id", how="left")
+    out = out.join(cats, on="category_id", how="left")
     return out.select(
         "id", "title", "description", "price", "image_url", "category_id", "provider_id",
         "location_id", "area", "city", "state", "address", "provider_name", "provider_phone",
@@ -221,7 +221,7 @@ def listing_counts(db, category="all", query=None, location=None) -> DataFrame:
                                     F.col("name").alias("category_name"))
         rows = left_join_spreading_nulls(canon, locs, "location_id", spread_by="id")
         rows = (left_join_spreading_nulls(rows, provs, "provider_id", spread_by="id")
-                .join(broadcast_if_small(cats), "category_id", "left"))
+                .join(cats, "category_id", "left"))
         rows = location_search(keyword_search(rows, query), location)
     else:
         rows = canon
@@ -254,7 +254,6 @@ def category_first_pages(db, page_size: int = 6) -> DataFrame:
     """
     check_page(1, page_size)
     cats = db.categories.select(F.col("id").alias("category_id"))
-    cats = broadcast_if_small(cats)
     rows = listings(db).join(cats, "category_id", "left_semi")
     w = Window.partitionBy("category_id").orderBy(*ranking_order())
     top = rows.withColumn("position", F.row_number().over(w).cast("long")) \

@@ -27,12 +27,7 @@ from dirkit.operators.sizing import left_join_spreading_nulls
 from dirkit.sources.storage import ScratchFolders, materialize
 
 
-class RoundLimitExceeded(RuntimeError):
-    """An iterative job needed more rounds than allowed."""
-
-
-def greedy_accept(rows: DataFrame, order_col: str, keys: Sequence[str],
-                  max_rounds: int = 500) -> DataFrame:
+def greedy_accept(rows: DataFrame, order_col: str, keys: Sequence[str]) -> DataFrame:
     """Rows accepted by the sequential rule over ``order_col`` (unique, sortable)
     where rows conflict when they share a non-NULL value of any of ``keys``.
 
@@ -47,7 +42,7 @@ def greedy_accept(rows: DataFrame, order_col: str, keys: Sequence[str],
     scratch = ScratchFolders(rows.sparkSession)
     undecided = scratch.write(rows, "greedy-input")
     accepted: DataFrame | None = None
-    for _ in range(max_rounds):
+    while True:
         ready = undecided
         for k in keys:
             first = (undecided.where(F.col(k).isNotNull()).groupBy(k)
@@ -67,12 +62,9 @@ def greedy_accept(rows: DataFrame, order_col: str, keys: Sequence[str],
             result = materialize(accepted, "greedy-accepted")
             scratch.remove_all()
             return result
-    scratch.remove_all()
-    raise RoundLimitExceeded(f"greedy_accept needed more than {max_rounds} rounds")
 
 
-def connected_groups(links: DataFrame, node_col: str, key_col: str,
-                     max_rounds: int = 200) -> DataFrame:
+def connected_groups(links: DataFrame, node_col: str, key_col: str) -> DataFrame:
     """Connected components of the graph in which nodes sharing a key value are
     linked.  ``links`` holds (node, key) pairs with non-NULL keys.  Returns
     (node, group_id) for every node in ``links``, ``group_id`` being the
@@ -90,7 +82,7 @@ def connected_groups(links: DataFrame, node_col: str, key_col: str,
     scratch = ScratchFolders(links.sparkSession)
     pairs = scratch.write(links.select(node_col, key_col).distinct(), "cc-links")
     labels = pairs.select(node_col).distinct().withColumn("label", F.col(node_col))
-    for _ in range(max_rounds):
+    while True:
         key_label = pairs.join(labels, node_col).groupBy(key_col).agg(F.min("label").alias("kl"))
         proposed = (pairs.join(key_label, key_col).groupBy(node_col)
                     .agg(F.min("kl").alias("nl")))
@@ -107,5 +99,3 @@ def connected_groups(links: DataFrame, node_col: str, key_col: str,
             scratch.remove_all(keep=updated)
             return updated.select(node_col, F.col("label").alias("group_id"))
         labels = updated.select(node_col, "label")
-    scratch.remove_all()
-    raise RoundLimitExceeded(f"connected_groups needed more than {max_rounds} rounds")

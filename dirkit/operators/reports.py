@@ -7,14 +7,16 @@ argument is only a filter.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dirkit.functions.numbers import price_value, rounded_average
 from dirkit.functions.text import listing_name, trim_ws
 from dirkit.operators import listings as L
+from dirkit.operators.sizing import left_join_spreading_nulls
 from dirkit.operators.ranking import page_slice, positions
-from dirkit.operators.sizing import broadcast_if_small
 
 
 def top_categories(db, k: int = 6) -> DataFrame:
@@ -36,7 +38,7 @@ def top_categories(db, k: int = 6) -> DataFrame:
         F.sum(F.col("n") * F.coalesce("rating_count", F.lit(0))).alias("wc"),
         F.sum(F.coalesce("rating_count", F.lit(0))).alias("total_ratings"))
     cats = db.categories.select(F.col("id").alias("category_id"), "name", "image_url")
-    rows = per_cat.join(broadcast_if_small(cats), "category_id", "inner")
+    rows = per_cat.join(cats, "category_id", "inner")
     order = [F.col("service_count").desc(), F.col("category_id").asc()]
     top = page_slice(rows, order, 1, k)
     return top.select("position", F.col("category_id").alias("id"), "name", "image_url",
@@ -220,13 +222,14 @@ def owner_portfolio(db, user_id: int | None = None) -> DataFrame:
     cats = db.categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
     svc = (db.services.where(F.col("provider_id").isNotNull())
            .join(provs.select("provider_id"), "provider_id", "left_semi")
-           .join(broadcast_if_small(cats), "category_id", "left")
+           .join(cats, "category_id", "left")
            .groupBy("provider_id")
            .agg(F.sort_array(F.collect_list(F.struct(*SERVICE_STRUCT))).alias("services")))
     empty = F.array().cast("array<struct<id:bigint,title:string,description:string,price:string,"
                            "image_url:string,category_id:bigint,category_name:string,"
                            "location_id:bigint>>")
-    return (users.join(provs, "user_id", "left").join(svc, "provider_id", "left")
+    owners = users.join(provs, "user_id", "left")
+    return (left_join_spreading_nulls(owners, svc, "provider_id", spread_by="user_id")
             .select("user_id", "provider_id", "business_name", "phone", "email", "verified",
                     F.coalesce("services", empty).alias("services")))
 
@@ -243,8 +246,8 @@ def admin_provider_search(providers: DataFrame, search: str | None = None, page:
     if phrase:
         pattern = "%" + phrase.replace("\\", "\\\\") + "%"
         cond = F.like(F.lower("business_name"), F.lower(F.lit(pattern)))
-        if phrase.isdigit():
-            cond = cond | (F.col("id") == F.lit(int(phrase)))
+        if re.fullmatch("[0-9]+", phrase):
+            cond = cond | (F.col("id").cast("string") == F.lit(phrase.lstrip("0") or "0"))
         rows = providers.where(cond)
     total = rows.select(F.count(F.lit(1))).scalar()
     ranked = page_slice(rows, [F.col("created_at").desc(), F.col("id").desc()], page, size)

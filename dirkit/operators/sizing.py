@@ -1,32 +1,10 @@
-"""Broadcast joins behind a size check.
-
-A broadcast copies one side of a join to every executor, so it is only safe
-for a side whose size is bounded.  Lookup tables such as categories are small
-in every directory seen so far, but nothing in the data guarantees it.
-:func:`broadcast_if_small` counts at most ``max_rows + 1`` rows of the side
-(a bounded, early-stopping job) and hints a broadcast only when the side fits;
-otherwise the join is left to Spark's own planning (a shuffle join, or a
-broadcast chosen by adaptive execution from the real sizes).
-"""
+"""Joins of a side in which many rows have no key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of rows hinted for broadcast.  Lookup rows here are a few
-#: short columns, so this keeps a broadcast well under a hundred megabytes.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows,
-    else ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 #: Number of tasks that rows with a NULL join key are spread over.
 NULL_KEY_BUCKETS = 1024
 

@@ -53,10 +53,10 @@ def conform_provider_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expand_templates(spark: SparkSession, root: str) -> DataFrame:
-    """Starter services from each category's listed typical services, spread
-    round-robin over the stored areas."""
+    """Starter services from each category's templates, spread round-robin over
+    the stored areas."""
     db = load_directory(spark, root)
-    return CT.expand_templates(CT.category_templates(db.categories), db.locations)
+    return CT.expand_templates(db.service_templates, db.category_lookups, db.categories, db.locations)
 
 
 def validate_directory(spark: SparkSession, root: str) -> DataFrame:

@@ -22,25 +22,33 @@ def _cells(arr):
     return F.transform(F.slice(arr, F.lit(1), last), lambda x: F.coalesce(x, F.lit("")))
 
 
-def read_feed_files(spark: SparkSession, folder: str, max_columns: int = 256) -> DataFrame:
-    """Feed records of every ``*.csv`` file under ``folder``.
-
-    A file is parsed as one unit (quoted fields may hold newlines), and record
-    numbers are fixed right after the scan, before any shuffle.  A record with
-    more than ``max_columns`` fields raises instead of being cut.
-    """
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns + 1)])
+def _scan(spark: SparkSession, folder: str, width: int):
+    """The records of the files, numbered in file order, and whether they have more than ``width`` fields."""
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width + 1)])
     raw = (spark.read.schema(schema).option("header", False).option("multiLine", True)
-           .option("escape", '"').option("mode", "PERMISSIVE")
+           .option("escape", '"').option("mode", "PERMISSIVE").option("maxColumns", max(20480, 2 * width))
            .option("pathGlobFilter", "*.csv").csv(folder))
-    fields = [F.col(f"_c{i}") for i in range(max_columns)]
-    scanned = materialize(raw.select(
+    return materialize(raw.select(
         F.col("_metadata.file_path").alias("_file"),
         F.monotonically_increasing_id().alias("_mono"),
-        F.col(f"_c{max_columns}").isNotNull().alias("_overflow"),
-        _cells(F.array(*fields)).alias("cells")), "feed-scan")
-    if not scanned.where("_overflow").isEmpty():
-        raise ValueError(f"a record under {folder} has more than {max_columns} fields")
+        F.col(f"_c{width}").isNotNull().alias("_overflow"),
+        _cells(F.array(*(F.col(f"_c{i}") for i in range(width)))).alias("cells")), "feed-scan")
+
+
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records of every ``*.csv`` file under ``folder``.
+
+    A file is parsed as one unit (quoted fields may hold newlines), and record
+    numbers are fixed right after the scan, before any shuffle.  Files are read
+    as wide as their widest line; a record spread over several lines may be
+    wider still, and then the files are read again with twice the width.
+    """
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(folder)
+    width = (lines.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1)
+    scanned = _scan(spark, folder, width)
+    while not scanned.where("_overflow").isEmpty():
+        width *= 2
+        scanned = _scan(spark, folder, width)
     first = scanned.groupBy("_file").agg(F.min("_mono").alias("_first"))
     name = F.url_decode(F.regexp_extract(F.col("_file"), r"([^/]+)$", 1))
     return (scanned.join(first, "_file")

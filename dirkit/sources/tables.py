@@ -51,6 +51,9 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("created_at", TS, False)),
     "feed_rows": _schema(("source", S, False), ("row_no", L, False),
                          ("cells", T.ArrayType(S, True), False)),
+    "service_templates": _schema(("id", L, False), ("category", S, False), ("name", S, False),
+                                 ("detail", S, False), ("price", S, False)),
+    "category_lookups": _schema(("category", S, False), ("provider_name", S, False), ("image_url", S, False)),
     "catalog_entries": _schema(("seq", L, False), ("category", S, False), ("title", S, False),
                                ("description", S, True), ("price", S, True),
                                ("business_name", S, False), ("area", S, True),

@@ -1,27 +1,15 @@
-"""Shared fixtures: a local Spark session, the test table folders and a
-DuckDB runner used to check queries against plain SQL."""
+"""Shared fixtures: a local Spark session and the test table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
 import pytest
+from helpers import data_root
 
 from dirkit.session import build_session
 
-TABLES = ("categories", "users", "providers", "locations", "services", "ratings",
-          "claim_requests", "auth_sessions", "feed_rows", "catalog_entries",
-          "directory_requests")
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -39,40 +27,3 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
-
-
-def duckdb_rows(root: str, sql: str) -> list[tuple]:
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def canon_rows(rows) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
-
-
-def assert_same_rows(spark_df, expected_rows, columns=None):
-    got = spark_df.collect()
-    if columns is not None:
-        assert list(spark_df.columns) == list(columns)
-    a, b = canon_rows(got), canon_rows(expected_rows)
-    assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
-    for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"

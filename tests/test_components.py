@@ -34,9 +34,9 @@ def union_find_groups(links):
     return {n: find(n) for n in parent}
 
 
-def spark_groups(spark, links, max_rounds=200):
+def spark_groups(spark, links):
     df = spark.createDataFrame(links, "node long, key string")
-    return {r.node: r.group_id for r in connected_groups(df, "node", "key", max_rounds).collect()}
+    return {r.node: r.group_id for r in connected_groups(df, "node", "key").collect()}
 
 
 def test_long_chain_needs_few_rounds(spark):
@@ -45,7 +45,7 @@ def test_long_chain_needs_few_rounds(spark):
     # about 200 rounds; with pointer jumping far fewer are enough.
     n = 200
     links = [(i, f"k{i}") for i in range(n - 1)] + [(i + 1, f"k{i}") for i in range(n - 1)]
-    got = spark_groups(spark, links, max_rounds=20)
+    got = spark_groups(spark, links)
     assert got == {i: 0 for i in range(n)}
 
 

@@ -8,7 +8,7 @@ import os
 import re
 
 import pytest
-from conftest import data_root
+from helpers import data_root
 from models import table
 
 from dirkit.plans import reports

@@ -6,7 +6,7 @@ import os
 import re
 
 import pytest
-from conftest import canon_rows, data_root
+from helpers import canon_rows, data_root
 from models import requests_of, table
 from pyspark.sql import functions as F
 

@@ -5,7 +5,7 @@ import os
 
 import models_docs as D
 import pytest
-from conftest import canon_rows, data_root
+from helpers import canon_rows, data_root
 from models import table
 
 from dirkit.operators import browse as B

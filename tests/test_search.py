@@ -1,6 +1,6 @@
 import os
 
-from conftest import assert_same_rows, duckdb_rows
+from helpers import assert_same_rows, duckdb_rows
 
 from dirkit.plans import search as S
 

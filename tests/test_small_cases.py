@@ -226,3 +226,59 @@ def test_backfill_fills_only_a_missing_first_service_location(spark):
                                            "business_name string, location_id long")
     got = [tuple(r) for r in FD.backfill_locations(providers, services, name_locations).collect()]
     assert got == [(10, 1, 7)]
+
+
+def test_card_titles_lose_the_placeholder_ending(spark):
+    from dirkit.functions.text import card_title
+    df = spark.createDataFrame([("Pipe repair Placeholder Service",), ("Pipe repair placeholder  service.",),
+                                ("Placeholder", ), ("",), (None,)], "t string")
+    assert [r[0] for r in df.select(card_title("t")).collect()] == [
+        "Pipe repair", "Pipe repair", "Placeholder", "Service", "Service"]
+
+
+def test_anonymous_requests_delete_no_provider(spark):
+    providers = spark.createDataFrame([(1, 7), (2, None), (3, 7)], "id long, user_id long")
+    none = "id long, provider_id long, location_id long"
+    requests = spark.createDataFrame(
+        [(1, "delete_provider", None, 1), (2, "delete_provider", None, 2), (3, "delete_provider", 7, 3)],
+        "seq long, action string, user_id long, provider_id long")
+    from dirkit.operators.changes import delete_providers
+    merge = delete_providers(providers, spark.createDataFrame([], none), spark.createDataFrame([], "id long"),
+                             spark.createDataFrame([], "provider_id long"), requests)
+    assert {r["seq"]: r["outcome"] for r in merge.outcomes.collect()} == {1: "forbidden", 2: "forbidden", 3: "deleted"}
+
+
+def test_admin_search_takes_any_digits(spark, sf_small):
+    from dirkit.plans import reports
+    assert [r["id"] for r in reports.admin_provider_search(spark, sf_small, search="0012").where("id = 12").collect()] == [12]
+    for phrase in ("²", "9" * 23):
+        assert reports.admin_provider_search(spark, sf_small, search=phrase).isEmpty()
+
+
+def test_stale_listings_need_a_reference_time(spark, sf_small):
+    import pytest
+
+    from dirkit.operators.activity import stale_listings
+    from dirkit.sources.tables import load_directory
+    db = load_directory(spark, sf_small)
+    with pytest.raises(ValueError, match="empty"):
+        stale_listings(db.with_tables(directory_requests=db.directory_requests.limit(0)))
+
+
+def test_wide_feed_files_are_read_whole(spark, tmp_path):
+    from dirkit.sources.feeds import read_feed_files
+    (tmp_path / "wide.csv").write_text(",".join(f"c{i}" for i in range(300)) + "\n" + '"a\nb",' * 299 + "z\n")
+    rows = read_feed_files(spark, str(tmp_path)).orderBy("row_no").collect()
+    assert [len(r["cells"]) for r in rows] == [300, 300] and rows[1]["cells"][-1] == "z"
+
+
+def test_templates_take_areas_in_turn_and_defaults(spark):
+    from dirkit.operators.catalog import expand_templates
+    templates = spark.createDataFrame(
+        [(1, "Repair ", "fix", "Fixes", "5"), (2, "repair", "mend", None, None), (3, "repair", "fix", "Again", "6"),
+         (4, "unknown", "x", "y", "z")], "id long, category string, name string, detail string, price string")
+    lookups = spark.createDataFrame([("Repair", "Fixers", None)], "category string, provider_name string, image_url string")
+    rows = expand_templates(templates, lookups, spark.createDataFrame([(1, "Repair")], "id long, name string"),
+                            spark.createDataFrame([(1, "North"), (2, "South")], "id long, area string")).collect()
+    assert sorted((r["description"], r["price"], r["provider"], r["location"]) for r in rows) == [
+        ("Fixes", "5", "Fixers", "North"), ("mend", "Contact for pricing", "Fixers", "South")]

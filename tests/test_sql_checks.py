@@ -6,7 +6,7 @@ import importlib
 import os
 
 import pytest
-from conftest import assert_same_rows, data_root, duckdb_rows
+from helpers import assert_same_rows, data_root, duckdb_rows
 
 PLANS = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "dirkit", "plans")
 MODULES = ("search", "reports", "publish", "ingest", "catalog", "changes")
