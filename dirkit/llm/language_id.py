@@ -59,7 +59,7 @@ class ContextModel:
 
     def _add_order(self, k: int, codes: list[np.ndarray]) -> None:
         counted = [np.unique(c, return_counts=True) for c in codes]
-        grams = np.unique(np.concatenate([g for g, _ in counted]))
+        grams = np.unique(np.concatenate([np.zeros(0, np.uint32), *(g for g, _ in counted)]))
         contexts = np.unique(grams >> np.uint32(8))
         escapes = np.zeros((len(contexts), len(codes)), np.float32)
         cost = np.empty((len(grams), len(codes)), np.float32)
