@@ -15,9 +15,10 @@ strings mostly share theirs; such a run of strings is one row.  The row's pair o
 * runs that occur as a whole before: all their bytes go;
 * runs whose sampled 32 bytes occur nowhere else: nothing in them repeats.
 
-What is left, at the edges of repeated passages, is ranked position by position over 64 bytes
-at two offsets, which together cover the 100 bytes.  Ranks are 64-bit fingerprints, compared
-in pairs (128 bits).
+What is left, at the edges of repeated passages, is cut into pieces of eight strings, counted from the
+sampled position so that equal strings fall into corresponding pieces, and sorted again: by the rank of the
+93 bytes that all strings of a piece share, and of the whole piece.  The last round ranks the 100 bytes of
+single strings.  Ranks are 64-bit fingerprints, compared in pairs (128 bits).
 
 Defined cases: a null or empty text has no bytes and loses none.  A null ``doc_id`` counts as
 larger than any other.  Rows that repeat a ``doc_id`` count as the same document: equal
@@ -28,6 +29,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -37,8 +39,10 @@ from pyspark.sql import functions as F
 from dirkit.llm.tables import written
 from dirkit.llm.words import buffers, byte_codes, mix, powers
 
-#: Bytes covered by the ranks of the first and of the second round.
-FIRST_RANK, SECOND_RANK = 32, 64
+#: Bytes covered by the rank at a sampled position.
+FIRST_RANK = 32
+#: Strings in a piece, round by round.
+PIECES = (8, 1)
 
 _NO_ID = (1 << 63) - 1
 _CODES = byte_codes(False)
@@ -72,11 +76,11 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def sampled_runs(ranks: _Ranks, length: int) -> tuple[np.ndarray, ...]:
     """Runs of strings that share their sampled position: (text, first start, number of
-    starts, rank at the sampled position, rank of the whole run)."""
+    starts, distance to the sampled position, rank there, rank of the whole run)."""
     sizes = np.diff(ranks.starts)
     count = np.maximum(sizes - length + 1, 0)
     if not count.any():
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, _U, _U))
+        return tuple(np.zeros(0, t) for t in (*[np.int64] * 4, _U, _U))
     at = _spread(ranks.starts[:-1], count)
     first = ranks.all_of(FIRST_RANK)
     bits = _U(len(first).bit_length())
@@ -90,10 +94,28 @@ def sampled_runs(ranks: _Ranks, length: int) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])]))
     start, n = at[new], np.diff(np.concatenate([new, [len(at)]]))
     shape = (n << 32) + chosen[new] - start
-    return text[new], start - ranks.starts[text[new]], n, first[chosen[new]], mix(
+    return text[new], start - ranks.starts[text[new]], n, chosen[new] - start, first[chosen[new]], mix(
         ranks.of(start, start + n + length - 1) ^ (shape.astype(_U) * _U(0x9E3779B97F4A7C15)))
 
 
+def cut_runs(ranks: _Ranks, length: int, size: int, text, lo, n, ahead) -> tuple[np.ndarray, ...]:
+    """The same for pieces of up to ``size`` starts of the given runs, whose sampled position is ``ahead`` of
+    their first start.  The first rank covers the bytes that all strings of a full piece share."""
+    least, most = (ahead - n + 1) // size, ahead // size
+    count = most - least + 1
+    number = _spread(-most, count)  # pieces in the order of their starts
+    text, lo, n, ahead = (np.repeat(x, count) for x in (text, lo, n, ahead))
+    sample = lo + ahead
+    last_start = sample + number * size
+    first, last = np.maximum(lo, last_start - size + 1), np.minimum(lo + n - 1, last_start)
+    at = ranks.starts[text]
+    shared = ranks.of(at + last_start, at + last_start - size + 1 + length)
+    half = (length + size) // 2
+    whole = mix(ranks.of(at + first, at + first + half) * _U(3) ^ ranks.of(at + last + length - half, at + last + length))
+    shape = ((last - first) * (1 << 20) + sample - first).astype(_U)
+    return text, first, last - first + 1, sample - first, shared, mix(whole ^ shape * _U(0x9E3779B97F4A7C15))
+
+
 def _rows(frame: pd.DataFrame, found) -> pd.DataFrame:
     """The rows that ``found`` yields for the frame's texts, those that repeat an earlier row
     of the same frame marked as known already.  They need no comparison any more, so the
@@ -102,9 +124,9 @@ def _rows(frame: pd.DataFrame, found) -> pd.DataFrame:
     texts = frame["text"].tolist()
     for first, raw in buffers(texts):
         tags = np.array([zlib.crc32(r) for r in raw], np.int64)
-        text, lo, n, rank, pair = found(_Ranks(raw), first)
-        parts.append((ids[first + text], tags[text], lo, n, rank.view(np.int64), pair.view(np.int64)))
-    doc, tag, lo, n, rank, pair = (np.concatenate(c) for c in zip(*parts))
+        text, lo, n, ahead, rank, pair = found(_Ranks(raw), first)
+        parts.append((ids[first + text], tags[text], lo, n, ahead, rank.view(np.int64), pair.view(np.int64)))
+    doc, tag, lo, n, ahead, rank, pair = (np.concatenate(c) for c in zip(*parts))
     order = np.lexsort((lo, doc, pair, rank))
     fresh = np.ones(len(order), bool)
     fresh[1:] = (rank[order][1:] != rank[order][:-1]) | (pair[order][1:] != pair[order][:-1])
@@ -112,10 +134,10 @@ def _rows(frame: pd.DataFrame, found) -> pd.DataFrame:
     known = np.zeros(len(order), bool)
     known[order] = (doc[order] != doc[leader]) | (lo[order] != lo[leader])
     rank = np.where(known, mix(np.arange(len(rank), dtype=_U) + doc.view(_U) * _U(3)).view(np.int64), rank)
-    return pd.DataFrame({"doc": doc, "tag": tag, "lo": lo, "n": n, "rank": rank, "pair": pair, "known": known})
+    return pd.DataFrame({"doc": doc, "tag": tag, "lo": lo, "n": n, "ahead": ahead, "rank": rank, "pair": pair, "known": known})
 
 
-_ROW = "doc long, tag long, lo int, n int, rank long, pair long, known boolean"
+_ROW = "doc long, tag long, lo int, n int, ahead int, rank long, pair long, known boolean"
 
 
 def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
@@ -129,40 +151,40 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
             if len(frame):
                 yield _rows(frame, lambda ranks, first: sampled_runs(ranks, length))
 
-    # Sorted once by rank, pair and position; both windows use that order.
+    def pieces_of(size):
+        def cut(frames):
+            for frame in frames:
+                opened = frame["open"].tolist()
+
+                def pieces(ranks, first):
+                    runs = [(i, r["lo"], r["n"], r["ahead"]) for i in range(len(ranks.starts) - 1) for r in opened[first + i]]
+                    return cut_runs(ranks, length, size, *np.array(runs, np.int64).reshape(-1, 4).T)
+
+                if len(frame):
+                    yield _rows(frame, pieces)
+
+        return cut
+
+    rounds = [_settled(texts.mapInPandas(sample, _ROW), "repeated-runs")]
+    tagged = texts.withColumn("tag", F.crc32(F.encode("text", "UTF-8")))
+    for size in PIECES:
+        opened = (rounds[-1].where("not earlier").groupBy("doc", "tag")
+                  .agg(F.collect_list(F.struct("lo", "n", "ahead")).alias("open")))
+        rounds.append(_settled(tagged.join(opened, ["doc", "tag"]).mapInPandas(pieces_of(size), _ROW), "repeated-pieces"))
+    return reduce(DataFrame.unionByName, rounds).where("earlier").select("doc", "tag", "lo", "n")
+
+
+def _settled(rows: DataFrame, label: str) -> DataFrame:
+    """The rows that occur earlier as a whole (``earlier``) and those that may in part: their first rank occurs
+    with another second one.  Rows are sorted once, by both ranks and position."""
     same_pair = Window.partitionBy("rank", "pair").orderBy("doc", "lo")
     same_rank = (Window.partitionBy("rank").orderBy("pair", "doc", "lo")
                  .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     place = F.struct("doc", "lo")
-    runs = (texts.mapInPandas(sample, _ROW)
-            .withColumn("earlier", F.col("known") | (place > F.first(place).over(same_pair)))
-            .withColumn("open", ~F.col("earlier") & (F.first("pair").over(same_rank) != F.last("pair").over(same_rank)))
-            .where("earlier or open").select("doc", "tag", "lo", "n", "earlier"))
-    runs = written(runs, "repeated-runs")
-
-    def each_start(frames):
-        for frame in frames:
-            opened = frame["open"].tolist()
-
-            def starts(ranks, first):
-                size = len(ranks.starts) - 1
-                runs = [(i, r["lo"], r["n"]) for i in range(size) for r in opened[first + i]]
-                text, lo, n = np.array(runs, np.int64).reshape(-1, 3).T
-                text, lo = np.repeat(text, n), _spread(lo, n)
-                at = ranks.starts[text] + lo
-                return (text, lo, np.ones(len(lo), np.int64), ranks.of(at, at + min(SECOND_RANK, length)),
-                        ranks.of(at + max(length - SECOND_RANK, 0), at + length))
-
-            if len(frame):
-                yield _rows(frame, starts)
-
-    opened = (runs.where("not earlier").groupBy("doc", "tag")
-              .agg(F.collect_list(F.struct("lo", "n")).alias("open")))
-    edges = (texts.withColumn("tag", F.crc32(F.encode("text", "UTF-8"))).join(opened, ["doc", "tag"])
-             .mapInPandas(each_start, _ROW)
-             .withColumn("earlier", F.col("known") | (place > F.first(place).over(same_pair))).where("earlier")
-             .select("doc", "tag", "lo", "n"))
-    return runs.where("earlier").drop("earlier").unionByName(written(edges, "repeated-edges"))
+    return written(
+        rows.withColumn("earlier", F.col("known") | (place > F.first(place).over(same_pair)))
+        .withColumn("open", ~F.col("earlier") & (F.first("pair").over(same_rank) != F.last("pair").over(same_rank)))
+        .where("earlier or open").select("doc", "tag", "lo", "n", "ahead", "earlier"), label)
 
 
 def remove_repeated_strings(documents: DataFrame, length: int = 100) -> DataFrame:
