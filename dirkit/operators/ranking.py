@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from dirkit.sources.storage import materialize
 
+#: Last position that a page is taken from by sorting the best rows in one task.
+TOP_ROWS = 10_000
 _PART, _MONO, _N, _FIRST, _OFF = "_rk_part", "_rk_mono", "_rk_n", "_rk_first", "_rk_off"
 
 
@@ -49,13 +51,17 @@ def positions(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
 
 def page_slice(df: DataFrame, order: Sequence[Column], page: int, page_size: int,
                name: str = "position") -> DataFrame:
-    """Rows at positions ``(page-1)*page_size+1 .. page*page_size`` of ``order``.
+    """Rows at positions ``(page-1)*page_size+1 .. page*page_size`` of ``order``
+    (a total order).
 
-    Runs as a top-k (each task keeps its best ``page*page_size`` rows), so only a
-    page-sized set of rows ever meets in one place; positions are numbered on
-    that small set.
+    Early pages run as a top-k (each task keeps its best ``page*page_size``
+    rows).  For pages beyond ``TOP_ROWS`` that would bring most rows into one
+    task, so there the rows are numbered in parallel by :func:`positions`.
     """
     start = (page - 1) * page_size
+    if start + page_size > TOP_ROWS:
+        ranked = positions(df, order, name=name)
+        return ranked.where(F.col(name).between(start + 1, start + page_size))
     top = df.orderBy(*order).offset(start).limit(page_size) if start else \
         df.orderBy(*order).limit(page_size)
     w = Window.orderBy(*order)

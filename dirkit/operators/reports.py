@@ -17,6 +17,7 @@ from dirkit.functions.text import listing_name, trim_ws
 from dirkit.operators import listings as L
 from dirkit.operators.sizing import left_join_spreading_nulls
 from dirkit.operators.ranking import page_slice, positions
+from dirkit.sources.storage import materialize
 
 
 def top_categories(db, k: int = 6) -> DataFrame:
@@ -178,33 +179,37 @@ def related_providers(db, page: int = 1, page_size: int = 3) -> DataFrame:
     pairs = (db.services.where(F.col("category_id").isNotNull() & F.col("provider_id").isNotNull())
              .groupBy("category_id", "provider_id").agg(F.min("id").alias("sid")))
     w = Window.partitionBy("category_id").orderBy("provider_id")
-    offered = (pairs.withColumn("r", F.row_number().over(w)).where(F.col("r") <= reach)
-               .select("category_id", F.col("provider_id").alias("id")))
+    offered = materialize(pairs.withColumn("r", F.row_number().over(w)).where(F.col("r") <= reach)
+                          .select("category_id", F.col("provider_id").alias("id"), "sid"), "related-offered")
     targets = pairs.select("category_id", F.col("provider_id").alias("target_id"))
+    # A candidate on the page is offered by every category it shares with the
+    # target, so the lowest offered service is the lowest shared one.
     cand = (targets.join(offered, "category_id").where(F.col("id") != F.col("target_id"))
-            .select("target_id", "id").distinct())
+            .groupBy("target_id", "id").agg(F.min("sid").alias("sid")))
     wt = Window.partitionBy("target_id").orderBy("id")
     lo, hi = (page - 1) * page_size, page * page_size
     paged = (cand.withColumn("r", F.row_number().over(wt))
-             .where((F.col("r") > lo) & (F.col("r") <= hi)).select("target_id", "id"))
-    stored = db.providers.select(F.col("id"), F.col("business_name").alias("title"),
-                                 F.col("phone").alias("provider_phone"))
-    kept = paged.join(stored, "id", "inner")
-    # Representative service: the candidate's lowest service id over every
-    # category it shares with the target.
-    shared = (kept.select("target_id", "id")
-              .join(pairs.select(F.col("provider_id").alias("id"), "category_id", "sid"), "id")
-              .join(targets, ["target_id", "category_id"], "left_semi")
-              .groupBy("target_id", "id").agg(F.min("sid").alias("sid")))
+             .where((F.col("r") > lo) & (F.col("r") <= hi)).select("target_id", "id", "sid"))
+    return paged.join(_candidate_cards(db, offered), ["id", "sid"]).select(
+        "target_id", "id", "title", "image_url", "description", "price",
+        "location_name", "provider_phone", "average_rating", "total_ratings")
+
+
+def _candidate_cards(db, offered: DataFrame) -> DataFrame:
+    """What is shown of each offered (provider ``id``, service ``sid``): at most
+    as many rows as the categories offer, however many targets show them."""
+    shown = offered.select("id", "sid").distinct()
+    ids = shown.select("id").distinct()
+    stored = db.providers.join(ids, "id", "left_semi")
+    ratings = db.ratings.join(ids.withColumnRenamed("id", "provider_id"), "provider_id", "left_semi")
     svc = db.services.select(F.col("id").alias("sid"), "image_url", "description", "price",
                              "location_id")
     locs = db.locations.select(F.col("id").alias("location_id"),
                                F.col("address").alias("location_name"))
-    summary = L.rating_summary(db.providers, db.ratings).withColumnRenamed("provider_id", "id")
-    out = (kept.join(shared, ["target_id", "id"]).join(svc, "sid", "left")
-           .join(locs, "location_id", "left").join(summary, "id", "left"))
-    return out.select("target_id", "id", "title", "image_url", "description", "price",
-                      "location_name", "provider_phone", "average_rating", "total_ratings")
+    summary = L.rating_summary(stored, ratings).withColumnRenamed("provider_id", "id")
+    names = stored.select("id", F.col("business_name").alias("title"), F.col("phone").alias("provider_phone"))
+    return (shown.join(names, "id").join(svc, "sid", "left")
+            .join(locs, "location_id", "left").join(summary, "id", "left"))
 
 
 SERVICE_STRUCT = ("id", "title", "description", "price", "image_url", "category_id",

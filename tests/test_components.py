@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from dirkit.operators import ranking
 from dirkit.operators.matching import connected_groups
 from dirkit.operators.sizing import left_join_spreading_nulls
 from dirkit.sources.storage import checkpoint_root
@@ -75,3 +76,14 @@ def test_null_keys_spread_and_match_nothing(spark):
     assert sorted(map(tuple, got.select("id", "k", "v").collect())) == \
         sorted(map(tuple, want.select("id", "k", "v").collect()))
     assert got.where(F.col("k").isNull() & F.col("v").isNotNull()).count() == 0
+
+
+def test_late_pages_hold_the_same_rows_as_a_full_sort(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "TOP_ROWS", 100)
+    rows = spark.range(1, 1004).withColumn("v", F.col("id") % 7)
+    want = sorted(((i % 7, i) for i in range(1, 1004)))
+    for page in (1, 10, 11, 101, 102):
+        got = ranking.page_slice(rows, [F.col("v").asc(), F.col("id").asc()], page, 10).collect()
+        start = (page - 1) * 10
+        assert sorted((r["position"], r["v"], r["id"]) for r in got) == [
+            (start + k + 1, *row) for k, row in enumerate(want[start:start + 10])]
