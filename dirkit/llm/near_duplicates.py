@@ -156,23 +156,20 @@ def link_sets(sets: list[np.ndarray], known: np.ndarray, percent: int) -> np.nda
 
 def _solve(members: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """(id, linked): for the members (pool, part, id, first, known) of each chunk, the id
-    of the first member of their group in the chunk."""
+    of the first member of their group in the chunk.
 
-    def shingled(frames):
-        for frame in frames:
-            for first, sets in _sets(frame["text"].tolist(), k):
-                yield pd.DataFrame({"id": frame["id"].iloc[first:first + len(sets)].to_numpy(),
-                                    "shingles": [s.view(np.int64) for s in sets]})
+    Texts travel to the chunks, as they are smaller than their shingle hashes.  Both sides
+    of the join grow with the corpus, so neither is broadcast."""
 
     def solve(chunk: pd.DataFrame) -> pd.DataFrame:
-        chunk = chunk.sort_values(["first", "id"], ascending=[False, True]).drop_duplicates("id")
+        chunk = chunk.drop_duplicates(["id", "text"]).sort_values(["first", "id"], ascending=[False, True])
+        chunk = chunk.assign(shingles=[s for _, sets in _sets(chunk["text"].tolist(), k) for s in sets])
+        chunk = chunk[chunk["shingles"].map(len) > 0]
         ids = chunk["id"].to_numpy()
-        sets = [np.asarray(s, np.int64).view(np.uint64) for s in chunk["shingles"]]
-        return pd.DataFrame({"id": ids, "linked": ids[link_sets(sets, chunk["known"].to_numpy(), percent)]})
+        groups = link_sets(chunk["shingles"].tolist(), chunk["known"].to_numpy(), percent)
+        return pd.DataFrame({"id": ids, "linked": ids[groups]})
 
-    wanted = texts.join(members.select("id").distinct(), "id", "left_semi")
-    sets = wanted.mapInPandas(shingled, "id long, shingles array<long>")
-    return (members.join(sets, "id").groupBy("pool", "part")
+    return (members.join(texts.hint("merge"), "id").groupBy("pool", "part")
             .applyInPandas(solve, "id long, linked long").where("id != linked").distinct())
 
 
