@@ -95,3 +95,28 @@ def test_lines_with_one_small_edit_are_linked(spark):
     edited = [*line[:1500], "other", *line[1501:]]
     rows = line_duplicates.repeated_lines(documents(spark, [(30, " ".join(line)), (31, " ".join(edited))])).collect()
     assert (31, 0) in {(r["doc_id"], r["line_no"]) for r in rows}
+
+
+def removed_first_lines(spark, lines):
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return {r["doc_id"] for r in line_duplicates.repeated_lines(docs).collect()}
+
+
+def test_links_between_lines_of_one_template_are_found(spark):
+    rng, lines = random.Random(8), []
+    for _ in range(20):
+        cells = [str(rng.randrange(100, 1000)) for _ in range(40)]
+        lines += [" ".join(["monthly", "figures", *row, "total"]) for row in (cells, [*cells[:20], "x", *cells[21:]])]
+    assert removed_first_lines(spark, lines) == set(range(1, 40, 2))
+
+
+def test_edited_lines_of_any_length_equal_brute_force(spark):
+    lines = []
+    for n in range(10, 101, 2):
+        line = words(n, n)
+        lines += [" ".join(line), " ".join([*line[:n // 2], "other", *line[n // 2 + 1:]])]
+    frame = spark.createDataFrame(list(enumerate(lines)), "i long, a string")
+    pairs = frame.crossJoin(frame.toDF("j", "b")).where(
+        "i < j and levenshtein(a, b) <= floor(greatest(length(a), length(b)) / 10)")
+    want = {r["j"] for r in pairs.select("j").collect()}
+    assert len(want) > 40 and removed_first_lines(spark, lines) == want
