@@ -20,6 +20,7 @@ finds its place by its rank within its length, which Spark counts in parallel.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from functools import lru_cache
@@ -42,6 +43,8 @@ SMALL_ROOM = 0.1
 #: The split pattern and the end-of-document id of the byte-level vocabulary.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_ID = 2
+#: White-space characters in a row from which the split pattern may exhaust tiktoken's stack.
+LONG_SPACE = 10_000
 #: Pieces of one length are ranked in this many independent shares, so that no length
 #: gathers in one task.
 RANK_SHARES = 512
@@ -49,16 +52,18 @@ RANK_SHARES = 512
 
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: str):
-    """An encoder for the byte-level vocabulary file (tokenizers JSON).  Its merges are run by
-    tiktoken, which gives the same ids several times faster; strings of special tokens in a
-    text are ordinary text."""
+    """A function from a text to its ids by the byte-level vocabulary file (tokenizers JSON).  The merges are run by
+    tiktoken, which gives the same ids several times faster.  Texts with an added token of the file, which has an id
+    of its own, or with a very long run of white space go to tokenizers."""
     import json
 
     import tiktoken
+    from tokenizers import Tokenizer
     from tokenizers.pre_tokenizers import ByteLevel
 
     with open(vocabulary, encoding="utf-8") as f:
-        entries = json.load(f)["model"]["vocab"]
+        content = json.load(f)
+    entries = content["model"]["vocab"]
     # The file spells bytes as printable characters: themselves, or from U+0100 on in byte order.
     plain = {ord(c) for c in ByteLevel.alphabet() if ord(c) < 256}
     spelled = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - plain))}
@@ -66,7 +71,17 @@ def _encoder(vocabulary: str):
     special = [t for t, i in ranks.items() if t.startswith(b"<|") and t.endswith(b"|>")]
     for token in special:
         del ranks[token]
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = Tokenizer.from_file(vocabulary)
+    added = [t["content"] for t in content.get("added_tokens") or []]
+    long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+    def encode(text: str) -> list[int]:
+        if any(t in text for t in added) or len(text) >= LONG_SPACE and long_space.search(text):
+            return whole.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def cut_pieces(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -80,11 +95,11 @@ def tokenised_pieces(documents: DataFrame, vocabulary: str, capacity: int) -> Da
     unsigned 32-bit numbers."""
 
     def encode(frames):
-        encoder = _encoder(vocabulary)
+        ids_of = _encoder(vocabulary)
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"].tolist(), frame["text"].tolist()):
-                ids = np.array([*encoder.encode_ordinary(text or ""), END_ID], "<u4")
+                ids = np.array([*ids_of(text or ""), END_ID], "<u4")
                 rows += [(doc_id, i, start, n, zlib.crc32(ids[start:start + n].tobytes()))
                          for i, (start, n) in enumerate(cut_pieces(len(ids), capacity))]
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])

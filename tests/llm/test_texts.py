@@ -11,10 +11,11 @@ from dirkit.llm import chat, decontamination, language_id, licenses, packing, qu
 
 
 def test_packing_keeps_every_token_once(spark):
+    """The texts with a control string and with much white space are made up."""
     import os
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
-    docs = documents(spark, [(40, "an <|endoftext|> inside   it's\r\n\n 12"), (41, "日本語 \U0001f600")]).where("doc_id is not null")
+    docs = documents(spark, [(40, "an <|endoftext|> inside   it's\r\n\n 12"), (41, "日本語 \U0001f600"),
+                             (42, "a" + " \n" * 600_000 + "b")]).where("doc_id is not null")
     pieces = packing.pack_documents(docs).toPandas()
     for (_, number), group in pieces.groupby(["sequence_id", "length"]):
         assert number <= 1024
