@@ -117,7 +117,9 @@ class ContextModel:
 def train(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> ContextModel:
     """A model of the languages in ``labelled`` (text, lang), from a bounded sample of its texts."""
     known = labelled.where("text is not null and lang is not null").select("lang", "text")
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    # Texts are drawn by their hash, so copies are one draw and count once.
+    different = known.select("lang", F.xxhash64("text").alias("h")).distinct()
+    counts = {r["lang"]: r["n"] for r in different.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     share = F.lit(0.0)
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, texts_per_language / n).otherwise(share)

@@ -83,6 +83,13 @@ def test_language_model_on_held_out_texts(spark):
     assert language_id.keep_known_languages(documents(spark), language_id.train(empty(spark))).isEmpty()
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    texts = [" ".join(words(20, i)) for i in range(40)]
+    rows = [(t, "a") for t in texts] + [("one text in many copies", "a")] * 20_000
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), 40)
+    assert model.languages == ["a"] and len(model.costs[0][0]) > 10
+
+
 def test_items_are_found_inside_long_documents(spark):
     item, other = " ".join(words(40, 31)), " ".join(words(40, 32))
     text = " ".join(words(20_000, 33))
