@@ -30,10 +30,11 @@ ORDER = 3
 #: Expected number of training texts of each language that has more.
 TRAINING_TEXTS = 300
 UNDETERMINED = "und"
-#: Bits per byte above which a text is in none of the languages.
+#: Bits per byte above which a text, or what it has of words made of letters only, is in none of the languages.
 FOREIGN_BITS = 6.5
 
 _LETTER = re.compile(r"[^\W\d_]")
+_WORD = re.compile(r"\b[^\W\d_]+\b")
 
 
 def _codes(data: np.ndarray, size: int) -> np.ndarray:
@@ -158,12 +159,19 @@ def predict_language(text: str, model: ContextModel) -> Column:
 
 
 def keep_known_languages(documents: DataFrame, model: ContextModel) -> DataFrame:
-    """The documents in a language of the model: those with a letter whose code is not about as long as the text."""
+    """The documents in a language of the model: those with a letter whose code is not about as long as the text.
+    Numbers and codes in a short text are no sign of another language, so a text with a long code is measured again
+    by its words of letters only."""
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
         names, _, rates = _judge(model, texts.tolist())
-        return pd.Series([n != UNDETERMINED and r <= FOREIGN_BITS for n, r in zip(names, rates)], dtype=bool)
+        keep = [n != UNDETERMINED and r <= FOREIGN_BITS for n, r in zip(names, rates)]
+        again = [i for i, n in enumerate(names) if n != UNDETERMINED and not keep[i]]
+        names, _, rates = _judge(model, [" ".join(_WORD.findall(texts.iloc[i])) for i in again])
+        for i, name, rate in zip(again, names, rates):
+            keep[i] = name != UNDETERMINED and rate <= FOREIGN_BITS
+        return pd.Series(keep, dtype=bool)
 
     return documents.where(known(F.col("text").cast("string")))
 

@@ -90,6 +90,17 @@ def test_copies_do_not_crowd_out_a_language(spark):
     assert model.languages == ["a"] and len(model.costs[0][0]) > 10
 
 
+def test_short_texts_with_numbers_and_codes_stay(spark):
+    """The numbers and codes are made up."""
+    model = language_id.ContextModel({"a": [" ".join(words(200, i)) for i in range(20)]})
+    some = " ".join(words(4, 50))
+    texts = [some, f"{some} 0049 5550 1234567 98765432109876543210", f"{some} 9f3c7b21e8d04a56bb17c0ffee4291d7a3",
+             "ЖЩЪ ЫЭЮ ЯЧЦ ШЖЩ", "9f3c7b21e8d04a56bb17c0ffee4291d7a3"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = language_id.keep_known_languages(frame, model)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2]
+
+
 def test_items_are_found_inside_long_documents(spark):
     item, other = " ".join(words(40, 31)), " ".join(words(40, 32))
     text = " ".join(words(20_000, 33))
