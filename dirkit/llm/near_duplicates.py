@@ -5,17 +5,7 @@ random permutations both the smallest and the largest value are kept, so every
 permutation gives two signature values and half the hash evaluations suffice.
 Bands of the signature are the candidate buckets.
 
-Documents with equal sets form one class, and one document stands for each class
-from there on, so thousands of copies cost as much as one.  Every bucket names
-its most central document (the one with the most company over all its buckets) as
-its pivot, and buckets with the same pivot form one pool: a group of near copies
-gathers in few pools although it fills many buckets.  Pools are solved on the
-full shingle sets in chunks of bounded size, each holding the pivot too.  In a
-pool of several chunks, the documents not linked with the pivot's group are then
-compared with the other chunks as well, so no link is lost by chunking.
-
-No pair is emitted for documents already known to be connected: a chunk returns
-one row per document, its group within the chunk.
+Documents that meet in a bucket are compared on their full shingle sets by :mod:`dirkit.llm.pools`.
 
 Defined cases: a null text counts as empty; a document without words has an empty
 set, links with nothing and keeps its own id; with fewer than ``k`` words the
@@ -34,16 +24,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dirkit.llm.pools import Groups, similar_groups
 from dirkit.llm.tables import written
 from dirkit.llm.words import buffers, hash_words, mix, multipliers, shingles
-from dirkit.operators.matching import connected_groups
 
 #: Signature values per band.
 BAND_ROWS = 6
 #: Chance that a pair exactly at the threshold shares no band.
 MISS = 1e-6
-#: Shingles gathered in one chunk of a pool (8 bytes each).
-CHUNK_SHINGLES = 1_500_000
 
 _PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -64,7 +52,7 @@ def min_max_bands(words: np.ndarray, bounds: np.ndarray, bands: int, rows: int =
         if 2 * p + 1 < values:
             signature[:, 2 * p + 1] = np.maximum.reduceat(permuted, bounds)
     # The two ends of one permutation go to different bands.
-    spread = np.concatenate([signature[:, 0::2], signature[:, 1::2]], axis=1)
+    spread = np.concatenate([signature[:, 0::2], np.roll(signature[:, 1::2], 1, axis=1)], axis=1)
     keys = np.zeros((len(bounds), bands), np.uint64)
     for r, m in enumerate(multipliers(rows, 13)):
         keys = mix(keys ^ (spread[:, r * bands:(r + 1) * bands] * m))
@@ -102,23 +90,6 @@ def profiles(documents: DataFrame, k: int, percent: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(profile, _PROFILE)
 
 
-class _Groups:
-    """Union-find over positions; a root is the smallest position of its group."""
-
-    def __init__(self, n: int):
-        self.parent = list(range(n))
-
-    def find(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-    def join(self, i: int, j: int) -> None:
-        i, j = self.find(i), self.find(j)
-        self.parent[max(i, j)] = min(i, j)
-
-
 def link_sets(sets: list[np.ndarray], known: np.ndarray, percent: int) -> np.ndarray:
     """The group of each set (the position of its first member), where sets of at
     least ``percent`` similarity are linked and those of equal ``known`` are in one
@@ -129,7 +100,7 @@ def link_sets(sets: list[np.ndarray], known: np.ndarray, percent: int) -> np.nda
     joined = np.concatenate(sets)
     order = np.argsort(joined, kind="stable")
     ranked, owner = joined[order], owner[order]
-    groups = _Groups(len(sets))
+    groups = Groups(len(sets))
     for same in pd.Series(np.arange(len(sets))).groupby(known).groups.values():
         for i in same[1:]:
             groups.join(same[0], i)
@@ -154,93 +125,21 @@ def link_sets(sets: list[np.ndarray], known: np.ndarray, percent: int) -> np.nda
     return np.array([groups.find(i) for i in range(len(sets))])
 
 
-def _solve(members: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """(id, linked): for the members (pool, part, id, first, known) of each chunk, the id
-    of the first member of their group in the chunk.
-
-    Texts travel to the chunks, as they are smaller than their shingle hashes.  Both sides
-    of the join grow with the corpus, so neither is broadcast."""
-
-    def solve(chunk: pd.DataFrame) -> pd.DataFrame:
-        chunk = chunk.drop_duplicates(["id", "text"]).sort_values(["first", "id"], ascending=[False, True])
-        chunk = chunk.assign(shingles=[s for _, sets in _sets(chunk["text"].tolist(), k) for s in sets])
-        chunk = chunk[chunk["shingles"].map(len) > 0]
-        ids = chunk["id"].to_numpy()
-        groups = link_sets(chunk["shingles"].tolist(), chunk["known"].to_numpy(), percent)
-        return pd.DataFrame({"id": ids, "linked": ids[groups]})
-
-    return (members.join(texts.hint("merge"), "id").groupBy("pool", "part")
-            .applyInPandas(solve, "id long, linked long").where("id != linked").distinct())
-
-
 def near_duplicate_groups(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """Per document (doc_id, n_shingles, component_id, kept): documents whose shingle
     sets share at least ``percent`` of their union are linked, and ``component_id`` is
     the smallest ``doc_id`` reachable over links."""
     profiled = written(profiles(documents, k, percent), "near-profiles")
-    set_key = ["n_shingles", "set_a", "set_b"]
-    classes = written(
-        profiled.where("n_shingles > 0 and doc_id is not null").groupBy(*set_key)
-        .agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")), "near-classes")
-    buckets = classes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
-    company = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = written(buckets.join(company, "bucket"), "near-buckets")
-    central = crowded.groupBy("id").agg(F.sum("size").alias("central"))
-    pivots = (crowded.join(central, "id").groupBy("bucket")
-              .agg(F.max(F.struct("central", (-F.col("id")).alias("back"))).alias("top"))
-              .select("bucket", (-F.col("top.back")).alias("pool")))
-    pools = written(crowded.join(pivots, "bucket").select("pool", "id", "n_shingles").distinct(), "near-pools")
-    sizes = pools.groupBy("pool").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).cast("int").alias("parts"))
-    placed = pools.join(sizes, "pool").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    pivot_rows = (sizes.select("pool", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-                  .select("pool", "part", F.col("pool").alias("id"), F.lit(True).alias("first"),
-                          F.col("pool").alias("known")))
-    chunks = placed.where("id != pool").select("pool", "part", "id", F.lit(False).alias("first"),
-                                               F.col("id").alias("known")).unionByName(pivot_rows)
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    links = written(_solve(chunks, texts, k, percent), "near-links")
-    split = placed.where("parts > 1")
-    if not split.isEmpty():
-        links = links.unionByName(_across_chunks(split, links, texts, k, percent))
-    groups = _components(links)
-    members = classes.select(*set_key, "id").join(groups, "id", "left").select(
-        *set_key, F.coalesce("group_id", "id").alias("component_id"))
-    # A document id that occurs with several texts belongs to the smallest of their components.
-    return (profiled.select("doc_id", *set_key).join(members, set_key, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
-
-
-def _components(links: DataFrame) -> DataFrame:
-    """(id, group_id) of all linked documents."""
-    both = links.select(F.explode(F.array("id", "linked")).alias("id"), F.struct("id", "linked").alias("link"))
-    return connected_groups(both, "id", "link")
-
-
-def _across_chunks(split: DataFrame, links: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """Links between chunks of one pool: the documents outside the pivot's group go, in
-    chunks of their own, to every chunk of the pool."""
-    known = _components(links)
-    labelled = split.join(known, "id", "left").withColumn("known", F.coalesce("group_id", "id")).drop("group_id")
-    centre = known.select(F.col("id").alias("pool"), F.col("group_id").alias("centre"))
-    outside = (labelled.join(centre, "pool", "left")
-               .where(F.col("known") != F.coalesce("centre", "pool")).drop("centre"))
-    batches = outside.groupBy("pool").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).cast("int").alias("batches"))
-    base = labelled.join(batches, "pool")
-    at = F.col("part") * F.col("batches") + F.col("batch")
-    here = base.withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)))
-    there = (outside.join(batches, "pool")
-             .withColumn("batch", F.pmod(F.xxhash64("id", F.lit(1)), F.col("batches")).cast("int"))
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    members = [df.select("pool", at.alias("part"), "id", F.lit(False).alias("first"), "known") for df in (here, there)]
-    return _solve(members[0].unionByName(members[1]).distinct(), texts, k, percent)
+    return similar_groups(profiled, documents, lambda texts: [s for _, sets in _sets(texts, k) for s in sets],
+                          lambda sets, known: link_sets(sets, known, percent))
 
 
 def keep_one_per_group(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """The documents without their near duplicates: one row of each group stays, the one
-    with the smallest ``doc_id``.  Rows with a null ``doc_id`` stay."""
+    with the smallest ``doc_id``.  If that id occurs with several texts, each of them stays
+    once.  Rows with a null ``doc_id`` stay."""
     kept = near_duplicate_groups(documents, k, percent).where("kept").select("doc_id").distinct()
-    first = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return first.select(*documents.columns).unionByName(documents.where("doc_id is null"))
 
 

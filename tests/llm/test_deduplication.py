@@ -2,9 +2,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pytest
 from corpus import documents, empty, words
 
-from dirkit.llm import line_duplicates, near_duplicates, repeated_strings
+from dirkit.llm import line_duplicates, near_duplicates, ngram_join, pools, repeated_strings
 
 
 def shingles(text, k):
@@ -46,10 +48,41 @@ def test_near_duplicates_equal_brute_force(spark):
 def test_pools_in_many_chunks_lose_no_link(spark, monkeypatch):
     docs = documents(spark, edited_copies(30, 5))
     want = groups_of(near_duplicates.near_duplicate_groups(docs, 3, 85))
-    monkeypatch.setattr(near_duplicates, "CHUNK_SHINGLES", 600)
+    monkeypatch.setattr(pools, "CHUNK_SHINGLES", 600)
     assert groups_of(near_duplicates.near_duplicate_groups(docs, 3, 85)) == want
 
 
+def test_prefix_tree_join_equals_brute_force(spark, monkeypatch):
+    docs = documents(spark, [*edited_copies(40), *((300 + i, " ".join(words(3 + i % 4, i % 7))) for i in range(30))])
+    want = brute_groups([(r["doc_id"], r["text"]) for r in docs.collect()], 4, 85)
+    assert groups_of(ngram_join.joined_groups(docs, 4, 85)) == want
+    monkeypatch.setattr(pools, "CHUNK_SHINGLES", 600)
+    assert groups_of(ngram_join.joined_groups(docs, 4, 85)) == want
+    assert ngram_join.joined_groups(empty(spark)).isEmpty()
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_prefix_tree_finds_all_partners(percent):
+    rng = random.Random(percent)
+    sets = []
+    for _ in range(150):
+        base = sets[rng.randrange(len(sets))].tolist() if sets and rng.random() < 0.8 else range(rng.randrange(40))
+        changed = set(base) ^ {rng.randrange(60) for _ in range(rng.randrange(5))} or {1}
+        sets.append(np.array(sorted(changed), np.int64))
+    tree = ngram_join.PrefixTree(sets)
+    for query in sets:
+        has = np.isin(np.arange(60), query)
+        found = sorted(tree.partners(query, has, percent, lambda group: False))
+        assert found == [j for j, s in enumerate(sets)
+                         if 100 * len(np.intersect1d(s, query)) >= percent * len(np.union1d(s, query))]
+
+
+def test_different_texts_of_one_id_all_stay(spark):
+    rows = [(1, " ".join(words(50, s))) for s in (1, 2, 3, 3)] + [(2, " ".join(words(50, 2)))]
+    kept = near_duplicates.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted({r for r in rows if r[0] == 1})
+
+
 def test_one_document_of_each_group_stays(spark):
     kept = near_duplicates.keep_one_per_group(documents(spark))
     assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 2, 3, 6, 7, 8, 10]
