@@ -32,6 +32,10 @@ from dirkit.llm.words import buffers, hash_words, mix, shingles
 #: The first bits of an n-gram's hash name its bin.  The bins are ordered by how often they occur.
 BIN_BITS = 18
 
+#: One more n-gram must be shared within the prefix for every so many of a set, so chance meetings of long texts end
+#: before any texts are compared.
+STEP = 25
+
 _U = np.uint64
 _REST = _U(64 - BIN_BITS)
 _PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
@@ -69,8 +73,8 @@ def in_global_order(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 
 def prefix_length(n: int, percent: int) -> int:
-    """How many first n-grams of a set of ``n`` hold at least one that each linked set shares."""
-    return n - -(-percent * n // 100) + 1
+    """How many first n-grams of a set of ``n`` hold at least ``1 + n // STEP`` that each linked set shares."""
+    return n - -(-percent * n // 100) + 1 + n // STEP
 
 
 def profiles(documents: DataFrame, ranks: np.ndarray, k: int, percent: int) -> DataFrame:
@@ -91,39 +95,45 @@ def profiles(documents: DataFrame, ranks: np.ndarray, k: int, percent: int) -> D
 
 
 class _Node:
-    """A run of n-grams that the sets ``low`` to ``high`` have in common after ``depth`` others."""
-
-    __slots__ = ("run", "depth", "low", "high", "shortest", "longest", "children", "group")
+    """A run of n-grams that the sets ``low`` to ``high`` have in common after ``depth`` others.  Sets that leave it for
+    good are its twigs: their remaining n-grams lie end to end in ``rests``, shorter sets first."""
 
-    def __init__(self, run, depth, low, high, sizes):
+    def __init__(self, run: np.ndarray, depth: int, low: int, high: int):
         self.run, self.depth, self.low, self.high = run, depth, low, high
-        self.shortest, self.longest = int(sizes[low:high].min()), int(sizes[low:high].max())
         self.children: list[_Node] = []
         self.group = -1
 
+    def add_twigs(self, places: list[int], sets: list[np.ndarray]) -> None:
+        self.twigs = np.array(sorted(places, key=lambda i: len(sets[i])), np.int64)
+        self.sizes = np.array([len(sets[i]) for i in self.twigs], np.int64)
+        depth = self.depth + len(self.run)
+        self.bounds = np.concatenate([[0], np.cumsum(self.sizes - depth)]).astype(np.int64)
+        self.rests = np.concatenate([*(sets[i][depth:] for i in self.twigs), sets[0][:0]]).astype(np.int64)
+
 
 class PrefixTree:
     """The sets, which are sorted arrays of small numbers, by their common beginnings."""
 
     def __init__(self, sets: list[np.ndarray]):
-        self.order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
+        self.order = np.array(sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes()), np.int64)
         self.sets = [sets[i] for i in self.order]
         sizes = np.array([len(s) for s in self.sets])
-        self.root = _Node(self.sets[0][:0], 0, 0, len(sets), sizes)
-        self.nodes = [self.root]
+        self.nodes = [_Node(self.sets[0][:0], 0, 0, len(sets))]
         for node in self.nodes:
-            at, depth = node.low, node.depth + len(node.run)
-            while at < node.high and len(self.sets[at]) == depth:
-                at += 1                                         # sets that end here
+            node.shortest, node.longest = int(sizes[node.low:node.high].min()), int(sizes[node.low:node.high].max())
+            at, depth, twigs = node.low, node.depth + len(node.run), []
             while at < node.high:
-                end = self._same_until(at, node.high, depth)
-                first, last = self.sets[at][depth:], self.sets[end - 1][depth:]
-                shared = min(len(first), len(last))
-                unlike = np.flatnonzero(first[:shared] != last[:shared])
-                child = _Node(first[:unlike[0] if len(unlike) else shared], depth, at, end, sizes)
-                node.children.append(child)
-                self.nodes.append(child)
+                end = self._same_until(at, node.high, depth) if len(self.sets[at]) > depth else at + 1
+                if end == at + 1:
+                    twigs.append(at)
+                else:
+                    first, last = self.sets[at][depth:], self.sets[end - 1][depth:]
+                    shared = min(len(first), len(last))
+                    unlike = np.flatnonzero(first[:shared] != last[:shared])
+                    node.children.append(_Node(first[:unlike[0] if len(unlike) else shared], depth, at, end))
                 at = end
+            node.add_twigs(twigs, self.sets)
+            self.nodes += node.children
 
     def _same_until(self, low: int, high: int, depth: int) -> int:
         """The end of the sets from ``low`` on that have the same n-gram at ``depth``."""
@@ -134,46 +144,40 @@ class PrefixTree:
                 known = middle
             else:
                 high = middle
-        return high if known + 1 == high else known + 1
+        return known + 1
 
     def label(self, group_of) -> None:
         """Note for each node the group that all its sets are in, if it is one."""
         for node in reversed(self.nodes):
-            groups = {c.group for c in node.children}
-            depth, at = node.depth + len(node.run), node.low
-            while at < node.high and len(self.sets[at]) == depth:
-                groups.add(group_of(self.order[at]))
-                at += 1
+            groups = {c.group for c in node.children} | {group_of(int(i)) for i in self.order[node.twigs]}
             node.group = groups.pop() if len(groups) == 1 else -1
 
     def partners(self, query: np.ndarray, has: np.ndarray, percent: int, connected) -> Iterator[int]:
         """The sets that share at least ``percent`` of their union with ``query``, whose members ``has`` marks.  Branches
         of a group that ``connected`` accepts are skipped."""
         n = len(query)
-        todo = [(self.root, 0)]
+        least, most = -(-percent * n // 100), 100 * n // percent
+        todo = [(self.nodes[0], 0)]
         while todo:
             node, overlap = todo.pop()
-            if node.group >= 0 and connected(node.group):
-                continue
-            if 100 * node.longest < percent * n or percent * node.shortest > 100 * n:
+            if node.longest < least or node.shortest > most or (node.group >= 0 and connected(node.group)):
                 continue
-            needed = -(-percent * (n + node.shortest) // (100 + percent))
+            needed = -(-percent * (n + max(node.shortest, least)) // (100 + percent))
+            left = n
             if len(node.run):
-                left = n - int(np.searchsorted(query, node.run[0]))
-                if overlap + min(left, node.longest - node.depth) < needed:
+                if overlap + n - int(np.searchsorted(query, node.run[0])) < needed:
                     continue
                 overlap += int(np.count_nonzero(has[node.run]))
                 left = n - int(np.searchsorted(query, node.run[-1], "right"))
-            else:
-                left = n
-            depth = node.depth + len(node.run)
-            if overlap + min(left, node.longest - depth) < needed:
+            if overlap + min(left, min(node.longest, most) - node.depth - len(node.run)) < needed:
                 continue
-            at = node.low
-            while at < node.high and len(self.sets[at]) == depth:
-                if 100 * overlap >= percent * (n + depth - overlap):
-                    yield self.order[at]
-                at += 1
+            low, high = np.searchsorted(node.sizes, [least, most + 1])
+            if low < high:
+                at = node.bounds[low:high + 1]
+                marks = np.append(has[node.rests[at[0]:at[-1]]], False)
+                shared = np.where(at[:-1] < at[1:], np.add.reduceat(marks, at[:-1] - at[0], dtype=np.int64), 0) + overlap
+                sizes = node.sizes[low:high]
+                yield from self.order[node.twigs[low:high][100 * shared >= percent * (n + sizes - shared)]].tolist()
             todo += [(child, overlap) for child in node.children]
 
 
@@ -183,9 +187,9 @@ def join_sets(sets: list[np.ndarray], known: np.ndarray, percent: int) -> np.nda
     _, numbered = np.unique(np.concatenate(sets), return_inverse=True)
     sets = np.split(numbered.astype(np.int64), np.cumsum([len(s) for s in sets])[:-1])
     groups = Groups(len(sets))
-    for same in pd.Series(np.arange(len(sets))).groupby(known).groups.values():
-        for i in same[1:]:
-            groups.join(same[0], i)
+    first: dict = {}
+    for i, group in enumerate(known.tolist()):
+        groups.join(first.setdefault(group, i), i)
     tree = PrefixTree(sets)
     has = np.zeros(int(numbered.max()) + 1, bool)
 
@@ -207,6 +211,25 @@ def join_sets(sets: list[np.ndarray], known: np.ndarray, percent: int) -> np.nda
     return np.array([groups.find(i) for i in range(len(sets))])
 
 
+def meetings(classes: DataFrame, percent: int) -> DataFrame:
+    """(id, n_shingles, bucket) of the sets that share enough n-grams of their prefixes with others to have a link.
+
+    If a common n-gram of two sets has the places i and j, at most min(m - i, n - j) more are shared from there on.  Of
+    those that must lie in both prefixes, at most n // STEP come before it."""
+    n = F.col("n_shingles")
+    placed = (classes.select("id", "n_shingles", F.posexplode("bands").alias("place", "bucket"))
+              .select("id", "n_shingles", "bucket", (n - F.col("place")).alias("left")))
+    others = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.max("left").alias("most_left"),
+                                          F.min("n_shingles").alias("shortest")).where("size > 1")
+    smallest = F.ceil(n * percent / 100)
+    needed = (n + F.greatest("shortest", smallest)) * percent / (100 + percent)
+    possible = F.least("left", "most_left") + F.floor(n / STEP) >= needed
+    met = written(placed.join(others, "bucket").where(possible).select("id", "n_shingles", "bucket"), "join-meetings")
+    enough = met.groupBy("id", "n_shingles").agg(F.count("*").alias("shared")).where(F.col("shared") > F.floor(smallest / STEP))
+    left = met.join(enough.select("id"), "id", "left_semi")
+    return left.join(left.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
+
+
 def joined_groups(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles (the size of its set), component_id (the smallest ``doc_id`` reachable over
     links, its own included)."""
@@ -217,7 +240,7 @@ def joined_groups(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
     return similar_groups(
         profiled, documents, lambda texts: [in_global_order(s, shared.value) for _, sets in _sets(texts, k) for s in sets],
-        lambda sets, known: join_sets(sets, known, percent)).drop("kept")
+        lambda sets, known: join_sets(sets, known, percent), lambda classes: meetings(classes, percent)).drop("kept")
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

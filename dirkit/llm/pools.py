@@ -68,17 +68,22 @@ def _solve(members: DataFrame, texts: DataFrame, sets: Sets, link: Linker) -> Da
             .applyInPandas(solve, "id long, linked long").where("id != linked").distinct())
 
 
-def similar_groups(profiled: DataFrame, documents: DataFrame, sets: Sets, link: Linker) -> DataFrame:
+def common_buckets(classes: DataFrame) -> DataFrame:
+    """(id, n_shingles, bucket, size) of the buckets that several classes share."""
+    buckets = classes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    return buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
+
+
+def similar_groups(profiled: DataFrame, documents: DataFrame, sets: Sets, link: Linker,
+                   meetings: Callable[[DataFrame], DataFrame] = common_buckets) -> DataFrame:
     """Per row of ``profiled`` (doc_id, n_shingles, set_a, set_b, bands): doc_id, n_shingles, component_id, kept.
     set_a and set_b are a fingerprint of the document's set, bands the buckets in which it meets all documents it may
-    be linked with."""
+    be linked with; ``meetings`` picks those where classes of equal sets may have a partner."""
     set_key = ["n_shingles", "set_a", "set_b"]
     classes = written(
         profiled.where("n_shingles > 0 and doc_id is not null").groupBy(*set_key)
         .agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")), "near-classes")
-    buckets = classes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
-    company = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = written(buckets.join(company, "bucket"), "near-buckets")
+    crowded = written(meetings(classes), "near-buckets")
     central = crowded.groupBy("id").agg(F.sum("size").alias("central"))
     pivots = (crowded.join(central, "id").groupBy("bucket")
               .agg(F.max(F.struct("central", (-F.col("id")).alias("back"))).alias("top"))
