@@ -24,6 +24,35 @@ def insert_missing(catalog: DataFrame, providers: DataFrame) -> DataFrame:
                           F.lit("").alias("phone"))
 
 
+def missing_categories_locations(catalog: DataFrame, records: DataFrame, categories: DataFrame,
+                                 locations: DataFrame) -> DataFrame:
+    """The categories named by catalogue entries and the locations named by valid business-list ``records`` with a city
+    and state that are not stored yet, each once: kind, name, area, city, state, address, longitude, latitude.
+
+    Case and spaces matter, and a NULL area equals only NULL.  A location takes its address and coordinates from its
+    first record by source and row_no."""
+    names = catalog.select(F.col("category").alias("name")).where("name is not null").distinct()
+    new_categories = names.join(categories.select("name"), "name", "left_anti")
+    place = [F.col("area").isNull().alias("no_area"), F.coalesce("area", F.lit("")).alias("_area"), "city", "state"]
+    keys = ["no_area", "_area", "city", "state"]
+    named = (records.where("valid and city is not null and state is not null").groupBy(*place)
+             .agg(F.min_by(F.struct("address", "longitude", "latitude"), F.struct("source", "row_no")).alias("first")))
+    new_locations = named.join(locations.select(*place).distinct(), keys, "left_anti")
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("area", "string"), ("city", "string"), ("state", "string"),
+                                                         ("address", "string"), ("longitude", "double"), ("latitude", "double"))]
+    return new_categories.select(F.lit("category").alias("kind"), "name", *nothing).unionByName(new_locations.select(
+        F.lit("location").alias("kind"), F.lit(None).cast("string").alias("name"),
+        F.when(~F.col("no_area"), F.col("_area")).alias("area"), "city", "state", "first.*"))
+
+
+def with_added(stored: DataFrame, added: DataFrame, order: list[str]) -> DataFrame:
+    """``stored`` and the rows of ``added`` with new ids, numbered in ``order``; columns that these lack are NULL."""
+    last = stored.select(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    numbered = positions(added, [F.col(c).asc_nulls_first() for c in order], name="_at")
+    rows = numbered.withColumn("id", F.lit(last) + F.col("_at")).select(*(c for c in stored.columns if c in ("id", *added.columns)))
+    return stored.unionByName(rows, allowMissingColumns=True)
+
+
 def resolve_keys(catalog: DataFrame, categories: DataFrame, providers: DataFrame,
                  locations: DataFrame) -> DataFrame:
     """Catalogue entries with category, provider and location ids, by exact

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from dirkit.operators import audit as A
 from dirkit.operators import catalog as CT
+from dirkit.operators import cleanup as CL
+from dirkit.operators.feeds import normalize_feed
 from dirkit.sources.conform import conform_schema
 from dirkit.sources.storage import fresh_folder, write_table
 from dirkit.sources.tables import load_directory, table_path
@@ -67,3 +69,43 @@ def validate_directory(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_provider_groups(spark: SparkSession, root: str) -> DataFrame:
     """Stored providers that appear to be one business, grouped."""
     return A.duplicate_provider_groups(load_directory(spark, root).providers)
+
+
+def merge_duplicate_providers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge providers that are one business; write the four changed tables and return one row per remaining provider."""
+    db = load_directory(spark, root)
+    merged = CL.merge_duplicate_providers(db.providers, db.services, db.locations, db.ratings, db.claim_requests)
+    folder = out_dir or fresh_folder(spark, "merge_duplicate_providers")
+    for name, table in merged.tables.items():
+        write_table(table, folder, name)
+    return spark.read.parquet(write_table(merged.report, folder, "merged"))
+
+
+def enrich_providers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fill missing contact details from the business lists; write providers and return the changed ones."""
+    db = load_directory(spark, root)
+    changed, providers = CL.enrich_providers(db.providers, normalize_feed(db.feed_rows))
+    folder = out_dir or fresh_folder(spark, "enrich_providers")
+    write_table(providers, folder, "providers")
+    return spark.read.parquet(write_table(changed, folder, "enriched"))
+
+
+def categorize_services(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Find categories for services without one; write services and return the categories found."""
+    db = load_directory(spark, root)
+    folder = out_dir or fresh_folder(spark, "categorize_services")
+    learned = spark.read.parquet(write_table(CL.categorize_services(db.services, db.categories), folder, "learned"))
+    write_table(CL.with_learned_categories(db.services, learned), folder, "services")
+    return learned
+
+
+def seed_categories_locations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Add the categories and locations that the starter data names but the directory lacks; return the added ones."""
+    db = load_directory(spark, root)
+    folder = out_dir or fresh_folder(spark, "seed_categories_locations")
+    added = spark.read.parquet(write_table(CT.missing_categories_locations(
+        db.catalog_entries, normalize_feed(db.feed_rows), db.categories, db.locations), folder, "added"))
+    write_table(CT.with_added(db.categories, added.where("kind = 'category'").select("name"), ["name"]), folder, "categories")
+    places = added.where("kind = 'location'").drop("kind", "name")
+    write_table(CT.with_added(db.locations, places, ["state", "city", "area"]), folder, "locations")
+    return added

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dirkit.functions.text import import_title
 from dirkit.operators import activity as A
 from dirkit.operators import browse as B
 from dirkit.operators import listings as L
+from dirkit.operators import nearby as N
+from dirkit.operators import recommend as RC
 from dirkit.operators import reports as R
 from dirkit.sources.tables import load_directory
 
@@ -146,3 +149,23 @@ def stale_listings(spark: SparkSession, root: str, as_of=None, days: int = 180)
     """Providers without activity in the ``days`` before ``as_of`` (default:
     the newest logged request)."""
     return A.stale_listings(load_directory(spark, root), as_of, days)
+
+
+def nearest_providers(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest provider of every category for every mapped location."""
+    db = load_directory(spark, root)
+    return N.nearest_providers(db.services, db.providers, db.categories, db.locations)
+
+
+def also_rated_providers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every provider, the others that its raters rated most."""
+    db = load_directory(spark, root)
+    return RC.also_rated_providers(db.ratings, db.providers, k)
+
+
+def search_suggestions(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The service titles to suggest for every text typed so far."""
+    db = load_directory(spark, root)
+    names = db.providers.select(F.col("id").alias("provider_id"), "business_name")
+    titles = db.services.join(names, "provider_id").select("provider_id", import_title("title", "business_name").alias("title"))
+    return RC.search_suggestions(titles, db.providers, k)
