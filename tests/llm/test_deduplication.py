@@ -153,3 +153,29 @@ def test_edited_lines_of_any_length_equal_brute_force(spark):
         "i < j and levenshtein(a, b) <= floor(greatest(length(a), length(b)) / 10)")
     want = {r["j"] for r in pairs.select("j").collect()}
     assert len(want) > 40 and removed_first_lines(spark, lines) == want
+
+
+def test_scattered_edits_are_found(spark):
+    """A letter changed in every third to eighth word of 24."""
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    share = {}
+    for every in (3, 4, 6, 8):
+        lines = []
+        for _ in range(40):
+            line = ["".join(rng.choices(letters, k=7)) for _ in range(24)]
+            lines += [" ".join(line), " ".join(w[:3] + "#" + w[4:] if i % every == 0 else w for i, w in enumerate(line))]
+        share[every] = len(removed_first_lines(spark, lines)) / 40
+    assert share[8] >= 0.95 and share[6] >= 0.95 and share[4] >= 0.8 and share[3] >= 0.4, share
+
+
+def test_lines_are_judged_by_document_and_text(spark):
+    """Different texts under one id, words parted by tabs or many spaces, and a script without spaces."""
+    line, other = " ".join(words(12, 1)), " ".join(words(12, 2))
+    long = "".join(chr(0x4E00 + i) for i in range(60))
+    rows = [(1, line), (2, f"{other}\nown words of the first text here"), (2, f"{line}\nown words of the second text here"),
+            (3, line.replace(" ", "\t")), (4, line.replace(" ", " " * 13)), (5, long), (6, long)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted(map(tuple, line_duplicates.remove_repeated_lines(docs).select("doc_id", "text").collect()))
+    assert left == sorted([(1, line), (2, f"{other}\nown words of the first text here"), (2, "own words of the second text here"),
+                           (3, ""), (4, ""), (5, long), (6, "")])
