@@ -20,9 +20,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one occurrence of each repeated line.  Documents of which nothing is left go."""
-    cleaned = line_duplicates.remove_repeated_lines(docs).where("n_removed = 0 or trim(text) != ''")
-    sized = cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+    """Keep one occurrence of each repeated line.  Documents of which only white space is left go; those that had no
+    repeated line stay, null and empty texts among them."""
+    counted = "lines_removed"
+    while counted in docs.columns:
+        counted += "_"
+    cleaned = line_duplicates.remove_repeated_lines(docs, counted=counted)
+    left = cleaned.where((F.col(counted) == 0) | F.col("text").rlike(r"\S"))
+    sized = left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
     return sized.select(*docs.columns)
 
 
