@@ -52,6 +52,7 @@ class PartVisitor:
 
     def __init__(self, offset: int = 0):
         self.pieces: list[str] = []
+        self.texts: list[str] = []
         self.length = offset
         self.attachments: list[dict] = []
 
@@ -63,9 +64,16 @@ class PartVisitor:
         getattr(self, f"visit_{part['type']}")(part)
 
     def visit_text(self, part) -> None:
-        self._add(escape(part["text"] or ""))
+        self.texts.append(part["text"] or "")
+
+    def end_text(self) -> None:
+        """Add the text parts seen since the last attachment.  They are escaped as one, since a control string may be
+        spread over several."""
+        self._add(escape("".join(self.texts)))
+        self.texts = []
 
     def _attachment(self, part) -> None:
+        self.end_text()
         kind = part["type"]
         tokens = max(1, round((part["units"] or 1) * self.TOKENS_PER_UNIT[kind]))
         self.attachments.append({"kind": kind, "ref": part["ref"], "at": self.length, "tokens": tokens})
@@ -80,6 +88,7 @@ def format_turn(role: str, parts) -> tuple[str, int, int, list[dict]]:
     visitor = PartVisitor(len(head))
     for part in parts:
         visitor.visit(part)
+    visitor.end_text()
     return head + "".join(visitor.pieces) + END, len(head), visitor.length, visitor.attachments
 
 

@@ -140,7 +140,8 @@ def _judge(model: ContextModel, texts: list) -> tuple[list[str], list[float], li
         odds = 1 / np.exp2(np.maximum(best[:, None] - bits, -1000)).sum(axis=1)
         for i, at in enumerate(bits.argmin(axis=1)):
             text = texts[first + i]
-            letters = bool(model.languages and text and _LETTER.search(text))
+            # The pattern also takes numbers such as ² and ½.
+            letters = bool(model.languages and text and any(m[0].isalpha() for m in _LETTER.finditer(text)))
             names.append(model.languages[at] if letters else UNDETERMINED)
             scores.append(float(odds[i]) if letters else 0.0)
             rates.append(float(best[i]) / max(1, len(raw[i])))

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import zlib
 from bisect import bisect_left
 from urllib.parse import urlsplit
@@ -45,12 +46,16 @@ CAPTURE = ("url_key string, page_id long, record_type string, payload_bytes long
            "refers_to long, file string, offset long, length long")
 
 
+#: Characters that can't stand in a record's header.
+UNSAFE = r"[\x00-\x20\x7f]"
+
+
 def url_key(url: str | None) -> str:
     """``http://www.a.example.com:80/x?y#z`` as ``com,example,a)/x?y``."""
     if not url:
         return ""
     try:
-        parts = urlsplit(url.strip())
+        parts = urlsplit(re.sub(UNSAFE, "%20", url))
         host = (parts.hostname or "").removeprefix("www.")
     except ValueError:
         return url
@@ -75,7 +80,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     head = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", name("page_id")), F.lit(f"WARC-Date: {date}"),
-        line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20")),
+        line("WARC-Target-URI", F.regexp_replace("url", UNSAFE, "%20")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.when(revisit, line("WARC-Refers-To", name("stored"))), F.when(revisit, F.lit(f"WARC-Profile: {_REVISIT}")),
         F.lit("Content-Type: application/http;msgtype=response"), line("Content-Length", F.octet_length("block")))
