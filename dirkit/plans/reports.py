@@ -12,6 +12,7 @@ from dirkit.operators import listings as L
 from dirkit.operators import nearby as N
 from dirkit.operators import recommend as RC
 from dirkit.operators import reports as R
+from dirkit.operators import trust as T
 from dirkit.sources.tables import load_directory
 
 
@@ -169,3 +170,9 @@ def search_suggestions(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     names = db.providers.select(F.col("id").alias("provider_id"), "business_name")
     titles = db.services.join(names, "provider_id").select("provider_id", import_title("title", "business_name").alias("title"))
     return RC.search_suggestions(titles, db.providers, k)
+
+
+def trusted_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Provider ratings in which raters who keep disagreeing with everyone else count less."""
+    db = load_directory(spark, root)
+    return T.trusted_ratings(db.ratings, db.providers)

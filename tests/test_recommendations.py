@@ -120,3 +120,22 @@ def test_suggestions_match_from_word_starts(spark):
     assert got["pipe r", 1] == got["rep", 1] == got["repair", 1] == got["p", 1] == "pipe repair"
     assert got["p", 2] == "pipe pipe" and ("p", 3) not in got
     assert not {t for t, _ in got} & {"air", "pipe ", "gone", ""}
+
+
+def test_trusted_ratings_equal_a_plain_walk(spark, root):
+    stored = {p["id"] for p in table(root, "providers")}
+    rated = [r for r in table(root, "ratings") if r["provider_id"] in stored and None not in (r["score"], r["user_id"])]
+    weight = defaultdict(lambda: 1.0)
+    for _ in range(10):
+        sums = defaultdict(lambda: [0.0, 0.0, 0])
+        for r in rated:
+            s = sums[r["provider_id"]]
+            s[0] += weight[r["user_id"]] * r["score"]
+            s[1] += weight[r["user_id"]]
+            s[2] += 1
+        off = defaultdict(list)
+        for r in rated:
+            off[r["user_id"]].append((r["score"] - sums[r["provider_id"]][0] / sums[r["provider_id"]][1]) ** 2)
+        weight = {u: 1 / (1 + sum(d) / len(d)) for u, d in off.items()}
+    assert_same_rows(reports.trusted_ratings(spark, root), [(p, a / b, n) for p, (a, b, n) in sums.items()],
+                     ["provider_id", "trusted_rating", "total_ratings"])
