@@ -45,7 +45,7 @@ def _max_id(df: DataFrame) -> Column:
     return df.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
 
 
-def _first_reason(*rules: tuple[Column, str], ok: str) -> Column:
+def first_reason(*rules: tuple[Column, str], ok: str) -> Column:
     expr = None
     for cond, reason in rules:
         expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
@@ -68,7 +68,7 @@ def apply_rating_submissions(ratings: DataFrame, users: DataFrame, providers: Da
     reqs = batch(requests, "rate")
     reqs = _is_stored(reqs, "user_id", users, "_u")
     reqs = _is_stored(reqs, "provider_id", providers, "_p")
-    outcome = _first_reason(
+    outcome = first_reason(
         (~F.col("_u"), "unknown_user"), (~F.col("_p"), "unknown_provider"),
         (F.col("score").isNull() | (F.col("score") < 1) | (F.col("score") > 5), "invalid_score"),
         (F.coalesce(F.char_length("comment"), F.lit(0)) > 1000, "comment_too_long"),
@@ -118,7 +118,7 @@ def submit_claims(claims: DataFrame, providers: DataFrame, requests: DataFrame)
          .join(active, ["user_id", "provider_id"], "left"))
     owns_other = (F.col("own_min").isNotNull()
                   & ((F.col("own_min") != F.col("provider_id")) | (F.col("own_max") != F.col("provider_id"))))
-    static = _first_reason(
+    static = first_reason(
         (F.col("user_id").isNull(), "no_user"), (F.col("_p").isNull(), "unknown_provider"),
         (F.col("_verified"), "already_verified"), (F.col("_owner") == F.col("user_id"), "own_provider"),
         (owns_other, "owns_other"), (F.col("_active").isNotNull(), "active_claim"), ok="ok")
@@ -225,7 +225,7 @@ def set_verification(providers: DataFrame, users: DataFrame, requests: DataFrame
                                                    F.lit(True).alias("_admin"))
     j = _is_stored(left_join_spreading_nulls(reqs, admins, "user_id", spread_by="seq"),
                    "provider_id", providers, "_p")
-    j = j.withColumn("outcome", _first_reason((F.col("_admin").isNull(), "forbidden"),
+    j = j.withColumn("outcome", first_reason((F.col("_admin").isNull(), "forbidden"),
                                               (~F.col("_p"), "unknown_provider"), ok="applied"))
     last = (j.where(F.col("outcome") == "applied").groupBy("provider_id")
             .agg(F.max_by(F.col("action") == "verify", "seq").alias("_v")))
@@ -250,7 +250,7 @@ def update_profiles(providers: DataFrame, requests: DataFrame) -> Merge:
     owners = providers.where(F.col("user_id").isNotNull()).select("user_id").distinct() \
         .withColumn("_owner", F.lit(True))
     j = left_join_spreading_nulls(reqs.withColumn("_bad", bad), owners, "user_id", spread_by="seq")
-    j = j.withColumn("outcome", _first_reason((F.col("_bad"), "invalid"),
+    j = j.withColumn("outcome", first_reason((F.col("_bad"), "invalid"),
                                               (F.col("_owner").isNull(), "not_owner"), ok="applied"))
     vals = F.struct(*[trim_ws(J.json_string(v, f)).alias(f) for f in PROFILE_FIELDS])
     last = (j.where(F.col("outcome") == "applied").withColumn("_vals", vals)
@@ -266,7 +266,7 @@ def update_profiles(providers: DataFrame, requests: DataFrame) -> Merge:
 
 # --- services -----------------------------------------------------------------
 
-def _service_values(e: Column, cat_image: Column) -> list[Column]:
+def service_values(e: Column, cat_image: Column) -> list[Column]:
     """Stored values of a service record: title and description trimmed, price
     trimmed (NULL when missing or empty), image trimmed or the category's."""
     price = J.json_string(e, "price")
@@ -296,14 +296,14 @@ def add_services(providers: DataFrame, services: DataFrame, categories: DataFram
     j = left_join_spreading_nulls(j, owned, "user_id", spread_by="seq")
     j = (j.join(cats, "_cat", "left")
          .transform(lambda d: left_join_spreading_nulls(d, firsts, "_pid", spread_by="seq")))
-    j = j.withColumn("outcome", _first_reason(
+    j = j.withColumn("outcome", first_reason(
         (F.col("_bad"), "invalid"), (F.col("_pid").isNull(), "not_owner"),
         (F.col("_cat_image").isNull(), "unknown_category"), (F.col("_has").isNull(), "no_location"),
         ok="added"))
     added = positions(j.where(F.col("outcome") == "added"), [F.col("seq").asc()], name="_r")
     rows = added.select("seq", (_max_id(services) + F.col("_r")).cast("long").alias("id"),
                         F.col("_pid").alias("provider_id"), F.col("_cat").alias("category_id"),
-                        *_service_values(v, F.col("_cat_image")), F.col("_loc").alias("location_id"))
+                        *service_values(v, F.col("_cat_image")), F.col("_loc").alias("location_id"))
     new_services = services.unionByName(rows.select(*services.columns))
     return Merge(j.select("seq", "outcome"), {"services": new_services}, {"added": rows})
 
@@ -336,7 +336,7 @@ def delete_providers(providers: DataFrame, services: DataFrame, locations: DataF
     ok = j.where(F.col("_p").isNotNull() & (F.col("_owner") == F.col("user_id")) & F.col("_rated").isNull())
     gone = ok.groupBy("provider_id").agg(F.min("seq").alias("_dseq"))
     j = j.join(gone, "provider_id", "left")
-    out = j.select("seq", _first_reason(
+    out = j.select("seq", first_reason(
         (F.col("_p").isNull() | (F.col("_dseq") < F.col("seq")), "unknown_provider"),
         (F.col("_owner").isNull() | ~F.col("_owner").eqNullSafe(F.col("user_id")), "forbidden"),
         (F.col("_rated").isNotNull(), "has_ratings"), ok="deleted").alias("outcome"))
@@ -426,7 +426,7 @@ def attribute_requests(requests: DataFrame, sessions: DataFrame, users: DataFram
                                                   token_hash(F.col("token"))))
     j = left_join_spreading_nulls(left_join_spreading_nulls(hashed, sess, "token_hash", spread_by="seq"),
                                   us, "_su", spread_by="seq")
-    label = _first_reason(
+    label = first_reason(
         (F.col("token").isNull() | (F.col("token") == ""), "no_token"),
         (F.col("_sc").isNull() | (F.col("_sc") > F.col("ts")), "unknown_session"),
         (F.col("_se") <= F.col("ts"), "expired"), (F.col("_admin").isNull(), "missing_account"),
@@ -482,13 +482,12 @@ def _opt(c: str) -> Column:
     return F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit(None).cast("string")).otherwise(trim_ws(c))
 
 
-def _new_services(docs_created: DataFrame, categories: DataFrame, services: DataFrame) -> DataFrame:
+def document_services(docs: DataFrame, categories: DataFrame, service_id: Column) -> DataFrame:
+    """Stored rows for the services listed in accepted documents (with their
+    ``_provider_id`` and ``_location_id``)."""
     cats = categories.select(F.col("id").alias("category_id"), F.col("image_url").alias("_cat_image"))
-    svc = (docs_created.where(F.col("position").isNotNull())
-           .join(cats, "category_id", "left"))
-    ranked = positions(svc, [F.col("_prank").asc(), F.col("position").asc()], name="_sr")
-    return ranked.select(
-        (_max_id(services) + F.col("_sr")).cast("long").alias("id"),
+    return docs.where(F.col("position").isNotNull()).join(cats, "category_id", "left").select(
+        service_id.cast("long").alias("id"),
         trim_ws("service_title").alias("title"),
         F.when(F.col("image_url").isNull() | (F.col("image_url") == ""), F.col("_cat_image"))
         .otherwise(trim_ws("image_url")).alias("image_url"),
@@ -499,6 +498,61 @@ def _new_services(docs_created: DataFrame, categories: DataFrame, services: Data
         "category_id")
 
 
+def _new_services(docs_created: DataFrame, categories: DataFrame, services: DataFrame) -> DataFrame:
+    ranked = positions(docs_created.where(F.col("position").isNotNull()),
+                       [F.col("_prank").asc(), F.col("position").asc()], name="_sr")
+    return document_services(ranked, categories, _max_id(services) + F.col("_sr"))
+
+
+def registered_providers(head: DataFrame) -> DataFrame:
+    """Stored provider rows for accepted registrations (one row each, with
+    ``_provider_id`` and the user's ``_email``)."""
+    return head.select(
+        F.col("_provider_id").alias("id"), "user_id", trim_ws("business_name").alias("business_name"),
+        trim_ws("phone").alias("phone"), _opt("website").alias("website"),
+        _opt("linkedin_url").alias("linkedin_url"), F.lit(None).cast("string").alias("about"),
+        F.lit(None).cast("string").alias("logo_url"), F.lit(None).cast("string").alias("cover_image"),
+        F.col("_email").alias("email"), F.lit(False).alias("is_imported"),
+        F.lit(None).cast("string").alias("imported_from"), F.lit(False).alias("verified"),
+        F.col("ts").alias("created_at"))
+
+
+def imported_providers(head: DataFrame) -> DataFrame:
+    """Stored provider rows for accepted import documents (one row each, with
+    ``_provider_id``)."""
+    return head.select(
+        F.col("_provider_id").alias("id"), F.lit(None).cast("long").alias("user_id"),
+        trim_ws("business_name").alias("business_name"), trim_ws("phone").alias("phone"),
+        _opt("website").alias("website"), _opt("linkedin_url").alias("linkedin_url"),
+        _opt("about").alias("about"), F.lit(None).cast("string").alias("logo_url"),
+        F.lit(None).cast("string").alias("cover_image"), _import_email().alias("email"),
+        F.lit(True).alias("is_imported"), _import_source().alias("imported_from"), F.lit(False).alias("verified"),
+        F.col("ts").alias("created_at"))
+
+
+def _import_email() -> Column:
+    return F.when(F.col("email").isNull() | (F.col("email") == ""), F.lit(None).cast("string")) \
+        .otherwise(F.lower(trim_ws("email")))
+
+
+def _import_source() -> Column:
+    return F.when(F.col("imported_from").isNull() | (F.col("imported_from") == ""), F.lit("seed")) \
+        .otherwise(trim_ws("imported_from"))
+
+
+def names_a_place() -> Column:
+    """Whether an import document has the city and state that a location needs."""
+    return (F.col("city").isNotNull() & (F.col("city") != "") & F.col("state").isNotNull()
+            & (F.col("state") != ""))
+
+
+def document_locations(head: DataFrame) -> DataFrame:
+    """Stored location rows for accepted documents that have a ``_location_id``."""
+    return head.where(F.col("_location_id").isNotNull()).select(
+        F.col("_location_id").alias("id"), _opt("area").alias("area"), trim_ws("city").alias("city"),
+        trim_ws("state").alias("state"), _opt("address").alias("address"), "longitude", "latitude")
+
+
 def _doc_outcome_base(requests: DataFrame, action: str, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
     reqs = batch(requests, action)
     bad = F.size(J.body_invalid_fields(action, F.col("body"))) > 0
@@ -523,7 +577,7 @@ def register_providers(db, requests: DataFrame) -> Merge:
                       & F.col("_unknown").isNull())
     first = passing.groupBy("user_id").agg(F.min("seq").alias("_cseq"))
     j = left_join_spreading_nulls(j, first, "user_id", spread_by="seq")
-    outcome = _first_reason(
+    outcome = first_reason(
         (F.col("_email").isNull(), "no_user"), (F.col("_bad"), "invalid"),
         (F.col("_owner").isNotNull() | (F.col("_cseq") < F.col("seq")), "has_provider"),
         (F.col("_unknown").isNotNull(), "unknown_category"), ok="created")
@@ -533,17 +587,7 @@ def register_providers(db, requests: DataFrame) -> Merge:
         .withColumn("_location_id", (_max_id(db.locations) + F.col("_prank")).cast("long"))
     cdocs = docs.join(created.select("seq", "_prank", "_provider_id", "_location_id", "_email"), "seq", "inner")
     head = cdocs.where((F.col("position").isNull()) | (F.col("position") == 1))
-    new_providers = head.select(
-        F.col("_provider_id").alias("id"), "user_id", trim_ws("business_name").alias("business_name"),
-        trim_ws("phone").alias("phone"), _opt("website").alias("website"),
-        _opt("linkedin_url").alias("linkedin_url"), F.lit(None).cast("string").alias("about"),
-        F.lit(None).cast("string").alias("logo_url"), F.lit(None).cast("string").alias("cover_image"),
-        F.col("_email").alias("email"), F.lit(False).alias("is_imported"),
-        F.lit(None).cast("string").alias("imported_from"), F.lit(False).alias("verified"),
-        F.col("ts").alias("created_at"))
-    new_locations = head.select(
-        F.col("_location_id").alias("id"), _opt("area").alias("area"), trim_ws("city").alias("city"),
-        trim_ws("state").alias("state"), _opt("address").alias("address"), "longitude", "latitude")
+    new_providers, new_locations = registered_providers(head), document_locations(head)
     new_services = _new_services(cdocs, db.categories, db.services)
     counts = new_services.groupBy(F.col("provider_id").alias("_provider_id")).agg(
         F.count(F.lit(1)).cast("int").alias("service_count"))
@@ -562,37 +606,21 @@ def import_provider_documents(db, requests: DataFrame) -> Merge:
     an optional location (when city and state are both non-empty) and optional
     services; no deduplication and no placeholder."""
     judged, docs = _doc_outcome_base(requests, "import_provider", db.categories)
-    j = judged.withColumn("outcome", _first_reason(
+    j = judged.withColumn("outcome", first_reason(
         (F.col("_bad"), "invalid"), (F.col("_unknown").isNotNull(), "unknown_category"), ok="imported"))
     created = positions(j.where(F.col("outcome") == "imported"), [F.col("seq").asc()], name="_prank") \
         .withColumn("_provider_id", (_max_id(db.providers) + F.col("_prank")).cast("long"))
     cdocs = docs.join(created.select("seq", "_prank", "_provider_id"), "seq", "inner")
     head = cdocs.where(F.col("position").isNull() | (F.col("position") == 1))
-    has_loc = (F.col("city").isNotNull() & (F.col("city") != "") & F.col("state").isNotNull()
-               & (F.col("state") != ""))
-    located = positions(head.where(has_loc), [F.col("_prank").asc()], name="_lrank") \
+    located = positions(head.where(names_a_place()), [F.col("_prank").asc()], name="_lrank") \
         .withColumn("_location_id", (_max_id(db.locations) + F.col("_lrank")).cast("long"))
     head = head.join(located.select("seq", "_location_id"), "seq", "left")
     cdocs = cdocs.join(located.select("seq", "_location_id"), "seq", "left")
-    email = F.when(F.col("email").isNull() | (F.col("email") == ""), F.lit(None).cast("string")) \
-        .otherwise(F.lower(trim_ws("email")))
-    source = F.when(F.col("imported_from").isNull() | (F.col("imported_from") == ""), F.lit("seed")) \
-        .otherwise(trim_ws("imported_from"))
-    new_providers = head.select(
-        F.col("_provider_id").alias("id"), F.lit(None).cast("long").alias("user_id"),
-        trim_ws("business_name").alias("business_name"), trim_ws("phone").alias("phone"),
-        _opt("website").alias("website"), _opt("linkedin_url").alias("linkedin_url"),
-        _opt("about").alias("about"), F.lit(None).cast("string").alias("logo_url"),
-        F.lit(None).cast("string").alias("cover_image"), email.alias("email"),
-        F.lit(True).alias("is_imported"), source.alias("imported_from"), F.lit(False).alias("verified"),
-        F.col("ts").alias("created_at"))
-    new_locations = head.where(F.col("_location_id").isNotNull()).select(
-        F.col("_location_id").alias("id"), _opt("area").alias("area"), trim_ws("city").alias("city"),
-        trim_ws("state").alias("state"), _opt("address").alias("address"), "longitude", "latitude")
+    new_providers, new_locations = imported_providers(head), document_locations(head)
     new_services = _new_services(cdocs, db.categories, db.services)
     counts = new_services.groupBy(F.col("provider_id").alias("_provider_id")).agg(
         F.count(F.lit(1)).cast("int").alias("service_count"))
-    info = head.select("_provider_id", email.alias("email"), source.alias("imported_from"),
+    info = head.select("_provider_id", _import_email().alias("email"), _import_source().alias("imported_from"),
                        F.col("_location_id").isNotNull().alias("has_location"))
     out = (j.join(created.select("seq", "_provider_id"), "seq", "left")
            .join(info, "_provider_id", "left").join(counts, "_provider_id", "left")
