@@ -98,7 +98,7 @@ def _stored_state(db: Directory, rows: DataFrame) -> tuple[DataFrame, DataFrame]
                  .select(F.col("id").alias("target"), "p.user_id", "p.verified", "rated",
                          F.coalesce("offers", F.lit(0)).alias("offers")))
     claimed = rows.where(_is("claim")).select("user_id", "provider_id").distinct()
-    pairs = (db.claim_requests.join(claimed, ["user_id", "provider_id"], "left_semi").groupBy("user_id", "provider_id")
+    pairs = (db.claim_requests.distinct().join(claimed, ["user_id", "provider_id"], "left_semi").groupBy("user_id", "provider_id")
              .agg(F.count_if(F.col("status") == "pending").alias("open"),
                   F.max(F.when(F.col("status") == "approved", 1)).alias("won")))
     return providers, pairs

@@ -69,7 +69,7 @@ def _inherited_locations(services: DataFrame, added: DataFrame) -> DataFrame:
     comes first once all with lower ids are gone, until it is removed itself.
     """
     never = F.lit(2 ** 63 - 1).cast("long")
-    offers = services.join(added.select("provider_id").distinct(), "provider_id", "left_semi").select(
+    offers = services.where(F.col("id").isNotNull()).join(added.select("provider_id").distinct(), "provider_id", "left_semi").select(
         "provider_id", F.col("id").alias("seq"), part_of("id").alias("part"), "made", "is_added", "location_id",
         F.coalesce("removed", never).alias("until"))
     since = F.greatest("made", "freed")
