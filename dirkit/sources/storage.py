@@ -102,9 +102,10 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
-def write_table(df: DataFrame, folder: str, name: str) -> str:
+def write_table(df: DataFrame, folder: str, name: str, split_by: str | None = None) -> str:
     """Write table ``name`` as ``<folder>/<name>.parquet`` (a new folder; fails
-    rather than overwrite) and return its path."""
+    rather than overwrite), with a subfolder per value of ``split_by`` if given,
+    and return its path."""
     path = os.path.join(folder, f"{name}.parquet")
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=split_by)
     return path

@@ -5,8 +5,11 @@ with order-independent aggregates -- the applied request with the highest seq
 per pair, and the pair's first seq and time -- so redelivered or late requests
 and any split into batches give the same state.  A provider's summary depends
 only on its own ratings and pairs, so each batch recomputes the summary of the
-providers it touches, carries every other provider's row over from the
-previous version, and commits the new summary together with the state.
+providers it touches.
+
+State and summary are split into buckets by a hash of the provider id.  A batch
+reads and rewrites only the buckets of its providers; its version is a list of
+the newest folder of every bucket (:mod:`dirkit.streaming.buckets`).
 """
 
 from __future__ import annotations
@@ -17,9 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dirkit.operators.changes import apply_rating_submissions, batch
 from dirkit.operators.listings import rating_summary
-from dirkit.sources.storage import write_table
-from dirkit.sources.versions import (commit_version, latest_version, new_version_folder,
-                                       read_version_table)
+from dirkit.sources.storage import materialize
+from dirkit.sources.versions import latest_version, new_version_folder
+from dirkit.streaming.buckets import BucketedVersion
 
 PAIR_COLUMNS = ("user_id", "provider_id", "seq", "ts", "score", "comment")
 
@@ -76,25 +79,28 @@ def updated_summary(prev_summary: DataFrame, touched: DataFrame, pairs: DataFram
 
 def start_rating_summary(requests_stream: DataFrame, ratings: DataFrame, users: DataFrame,
                          providers: DataFrame, state_dir: str, checkpoint_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Start the stream; each micro-batch commits a new (pairs, summary) version
-    under ``state_dir``.  ``checkpoint_dir`` holds the stream's progress."""
+    under ``state_dir``.  ``checkpoint_dir`` holds the stream's progress.  With
+    more ``buckets`` a batch of few providers rewrites less; a state that exists
+    keeps the number it was started with."""
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        prev = latest_version(spark, state_dir, before=batch_id)
-        prev_pairs = read_version_table(spark, prev, "pairs") if prev else None
-        prev_summary = (read_version_table(spark, prev, "summary") if prev
-                        else rating_summary(providers, ratings))
-        applied = _applied(df, users, providers)
-        pairs = fold_pairs(prev_pairs, applied)
+        state = BucketedVersion.open(spark, state_dir, before=batch_id, key="provider_id", buckets=buckets)
+        applied = materialize(_applied(df, users, providers), "rating-batch")
         folder = new_version_folder(state_dir, batch_id)
-        write_table(pairs, folder, "pairs")
-        pairs = read_version_table(spark, folder, "pairs")
+        if not state.holds("summary"):
+            state.write(rating_summary(providers, ratings), folder, "summary", label="stored")
         touched = applied.select("provider_id").distinct()
-        write_table(updated_summary(prev_summary, touched, pairs, ratings, users, providers),
-                    folder, "summary")
-        commit_version(spark, state_dir, batch_id, folder)
+        changed = state.buckets_of(touched)
+        if changed:
+            pairs = fold_pairs(state.read(spark, "pairs", changed), applied)
+            state.write(pairs, folder, "pairs")
+            fresh = updated_summary(state.read(spark, "summary", changed), touched,
+                                    state.read(spark, "pairs", changed), ratings, users, providers)
+            state.write(fresh, folder, "summary")
+        state.commit(spark, state_dir, batch_id, folder)
 
     writer = (requests_stream.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -105,7 +111,8 @@ def start_rating_summary(requests_stream: DataFrame, ratings: DataFrame, users:
 def current_summary(spark: SparkSession, state_dir: str, ratings: DataFrame,
                     providers: DataFrame) -> DataFrame:
     """The latest committed summary (the stored ratings' summary before any batch)."""
-    folder = latest_version(spark, state_dir)
-    if folder is None:
+    if latest_version(spark, state_dir) is None:
         return rating_summary(providers, ratings)
-    return read_version_table(spark, folder, "summary")
+    state = BucketedVersion.open(spark, state_dir, key="provider_id")
+    summary = state.read(spark, "summary")
+    return rating_summary(providers, ratings).limit(0) if summary is None else summary
