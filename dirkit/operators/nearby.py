@@ -2,13 +2,18 @@
 
 Places and offers lie on the unit sphere in three dimensions, so the date line and the poles need no special care.  The
 cube around the sphere is halved along each axis again and again.  At each level, every cell with places keeps, per
-category, only those cells with offers that can still hold the nearest one: a cell is dropped when another one is sure
-to be nearer even at its far end.  Near the end some twenty small cells are left per place and category, wherever the
-offers are, and only their offers are measured.
+category, only those smaller cells with offers that can still hold the nearest one: a cell is dropped when another one is
+sure to be nearer even at its far end.  A cell with few places and few offers left is not divided any more: its places
+and offers meet in one group, where they are measured.  So only offers near the edge of a cell are sent to several groups,
+and crowded places are divided further than empty ones.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +22,11 @@ from dirkit.sources.storage import materialize
 EARTH_RADIUS_KM = 6371.0
 #: Levels of cells at most; the smallest are 12 metres wide.
 MAX_LEVEL = 20
-#: Offers of one category that the smallest cells should hold at most.
-CROWD = 4
-#: Levels that run as one Spark job.
-LEVELS_PER_JOB = 4
+#: Levels that cells with offers are below those with places.
+FINER = 2
+#: Places, and offers of one category, that are measured together.
+PLACES = 512
+OFFERS = 4096
 
 _AXIS_BITS = 21
 _AXES = (0, _AXIS_BITS, 2 * _AXIS_BITS)
@@ -32,11 +38,16 @@ def is_mapped(latitude: str = "latitude", longitude: str = "longitude") -> Colum
     return F.coalesce(lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0)), F.lit(False))
 
 
-def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
-    """Great-circle distance in kilometres."""
-    half = lambda a, b: F.pow(F.sin(F.radians(F.col(a) - F.col(b)) / 2), 2)
-    h = half(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lon_a, lon_b)
-    return F.asin(F.sqrt(F.least(h, F.lit(1.0)))) * 2 * EARTH_RADIUS_KM
+def distances_km(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Great-circle distances in kilometres between the points of two lists, pair by pair; columns: latitude, longitude."""
+    half = np.sin(np.radians(a - b) / 2) ** 2
+    h = half[:, 0] + np.cos(np.radians(a[:, 0])) * np.cos(np.radians(b[:, 0])) * half[:, 1]
+    return np.arcsin(np.sqrt(np.minimum(h, 1))) * 2 * EARTH_RADIUS_KM
+
+
+def _on_sphere(points: np.ndarray) -> np.ndarray:
+    lat, lon = np.radians(points).T
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], 1)
 
 
 def _smallest_cell() -> Column:
@@ -55,20 +66,52 @@ def _above(cell: Column | str, levels: int) -> Column:
     return F.shiftright(cell, levels).bitwiseAND(F.lit(mask))
 
 
-def _gaps(a: str, b: str, more: int) -> Column:
-    """The squared distance between two cells of one level in cell widths: the least possible for ``more`` = -1, the
-    greatest for 1."""
+def _gaps(mine: str, theirs: str, farthest: bool) -> Column:
+    """The squared distance between a cell of places and one of offers, ``FINER`` levels below, in widths of the latter:
+    the least possible, or the greatest."""
     part = lambda cell, at: F.shiftright(cell, at).bitwiseAND(F.lit((1 << _AXIS_BITS) - 1))
-    return sum(F.pow(F.greatest(F.abs(part(a, at) - part(b, at)) + more, F.lit(0)), 2) for at in _AXES)
-
-
-def _level_for(offers: DataFrame) -> int:
-    """The first level at which no cell holds more than CROWD offers of a category."""
-    levels = F.explode(F.array(*(F.struct(F.lit(n).alias("level"), _above("cell", MAX_LEVEL - n).alias("at"))
-                                 for n in range(1, MAX_LEVEL + 1))))
-    crowds = offers.select("category_id", levels.alias("l")).groupBy("category_id", "l.level", "l.at").count()
-    worst = crowds.where(F.col("count") > CROWD).agg(F.coalesce(F.max("level"), F.lit(0))).first()[0]
-    return min(worst + 1, MAX_LEVEL)
+    wide = 1 << FINER
+    total = F.lit(0)
+    for at in _AXES:
+        behind = part(theirs, at) - part(mine, at) * wide  # where the small cell begins, seen from the large one
+        gap = F.greatest(behind + 1, wide - behind) if farthest else F.greatest(behind - wide, -behind - 1, F.lit(0))
+        total = total + gap * gap
+    return total
+
+
+def _measured(key: tuple, places: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
+    """The nearest of ``offers`` of each category for all ``places`` of a cell."""
+    across = lambda df: df[["latitude", "longitude"]].to_numpy()
+    found = []
+    offers = offers.sort_values(["category_id", "provider_id"])
+    for start in range(0, len(places), PLACES):
+        some = places.iloc[start:start + PLACES]
+        here = across(some)
+        center = _on_sphere(here[:1])
+        mine = _on_sphere(here) - center
+        for category, there in offers.groupby("category_id"):
+            at = across(there)
+            best, chosen = np.full(len(some), np.inf), np.zeros(len(some), "int64")
+            for first in range(0, len(there), OFFERS):
+                part = at[first:first + OFFERS]
+                theirs = _on_sphere(part) - center
+                squares = (theirs ** 2).sum(1) - 2 * mine @ theirs.T + (mine ** 2).sum(1)[:, None]
+                # Only those that rounding can't tell from the nearest one are measured exactly.
+                near = squares.min(1)
+                slack = 1e-9 * near + 1e-14 * ((mine ** 2).sum(1) + (theirs ** 2).sum(1).max()) + 1e-30
+                i, j = np.nonzero(squares <= (near + slack)[:, None])
+                km = distances_km(here[i], part[j])
+                order = np.lexsort((j, km, i))  # offers are in order of provider_id
+                i, j, km = i[order], j[order], km[order]
+                i, at_first = np.unique(i, return_index=True)
+                j, km = j[at_first], km[at_first]
+                provider = there["provider_id"].to_numpy()[first + j]
+                better = (km < best[i]) | ((km == best[i]) & (provider < chosen[i]))
+                best[i[better]], chosen[i[better]] = km[better], provider[better]
+            found.append(pd.DataFrame({"latitude": some["latitude"].to_numpy(), "longitude": some["longitude"].to_numpy(),
+                                       "category_id": category, "provider_id": chosen, "distance_km": best}))
+    columns = ["latitude", "longitude", "category_id", "provider_id", "distance_km"]
+    return pd.concat(found) if found else pd.DataFrame(columns=columns)
 
 
 def nearest_offers(places: DataFrame, offers: DataFrame) -> DataFrame:
@@ -78,30 +121,42 @@ def nearest_offers(places: DataFrame, offers: DataFrame) -> DataFrame:
     points = materialize(places.select("latitude", "longitude").distinct().withColumn("cell", _smallest_cell()), "near-points")
     offered = materialize(offers.groupBy("category_id", "latitude", "longitude").agg(F.min("provider_id").alias("provider_id"))
                           .withColumn("cell", _smallest_cell()), "near-offers")
-    last = _level_for(offered)
-    # At level 0 everything is in one cell.
-    near = offered.select("category_id", F.lit(0).cast("long").alias("theirs")).distinct().withColumn("mine", F.col("theirs"))
-    for level in range(1, last + 1):
-        up = MAX_LEVEL - level
-        inner = lambda df, name, *keys: df.select(*keys, _above("cell", up).alias(f"{name}_in")).distinct().withColumn(
-            name, _above(f"{name}_in", 1))
+    spots, wares = [], []
+    # At level 0 all places are in one cell.
+    near = offered.select("category_id", _above("cell", MAX_LEVEL - FINER).alias("theirs")).distinct().withColumn(
+        "mine", F.lit(0).cast("long"))
+    for level in range(MAX_LEVEL - FINER + 1):
+        place_cell, offer_cell = _above("cell", MAX_LEVEL - level), _above("cell", MAX_LEVEL - level - FINER)
         rivals = Window.partitionBy("mine", "category_id")
-        near = (near.join(inner(points, "mine"), "mine")
-                .join(inner(offered, "theirs", "category_id"), ["category_id", "theirs"])
-                .select("category_id", F.col("mine_in").alias("mine"), F.col("theirs_in").alias("theirs"))
-                .withColumn("sure", F.min(_gaps("mine", "theirs", 1)).over(rivals))
-                .where(_gaps("mine", "theirs", -1) <= F.col("sure")).drop("sure"))
-        if level % LEVELS_PER_JOB == 0:
-            near = materialize(near, "near-cells")
-    up = MAX_LEVEL - last
-    here = points.select("latitude", "longitude", _above("cell", up).alias("mine"))
-    there = offered.select("category_id", "provider_id", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"),
-                           _above("cell", up).alias("theirs"))
-    best = (near.join(here, "mine").join(there, ["category_id", "theirs"])
-            .groupBy("latitude", "longitude", "category_id")
-            .agg(F.min(F.struct(distance_km("latitude", "longitude", "_lat", "_lon").alias("km"), "provider_id")).alias("b")))
-    return places.join(best, ["latitude", "longitude"]).select(
-        "location_id", "category_id", F.col("b.provider_id").alias("provider_id"), F.col("b.km").alias("distance_km"))
+        sizes = offered.groupBy("category_id", offer_cell.alias("theirs")).agg(F.count("*").alias("offers"))
+        near = materialize(
+            near.withColumn("sure", F.min(_gaps("mine", "theirs", True)).over(rivals))
+            .where(_gaps("mine", "theirs", False) <= F.col("sure")).drop("sure").join(sizes, ["category_id", "theirs"]), "near-cells")
+        crowds = points.groupBy(place_cell.alias("mine")).agg(F.count("*").alias("places"))
+        loads = near.groupBy("mine", "category_id").agg(F.sum("offers").alias("n")).groupBy("mine").agg(F.max("n").alias("offers"))
+        small = (F.col("places") <= PLACES) & (F.col("offers") <= OFFERS) | F.lit(level == MAX_LEVEL - FINER)
+        cells = materialize(loads.join(crowds, "mine").select("mine", small.alias("small")), "near-sizes")
+        ready = cells.where("small").select("mine")
+        if not ready.isEmpty():
+            spots.append(points.withColumn("mine", place_cell).join(ready, "mine")
+                         .select(F.lit(level).alias("level"), "mine", "latitude", "longitude"))
+            wares.append(offered.withColumn("theirs", offer_cell).join(near.join(ready, "mine"), ["category_id", "theirs"])
+                         .select(F.lit(level).alias("level"), "mine", "category_id", "provider_id", "latitude", "longitude"))
+        crowded = cells.where("not small").select("mine")
+        if crowded.isEmpty():
+            break
+        inner = lambda df, name, up, *keys: df.select(*keys, _above("cell", up).alias(f"{name}_in")).distinct().withColumn(
+            name, _above(f"{name}_in", 1))
+        near = (near.join(crowded, "mine").join(inner(points, "mine", MAX_LEVEL - level - 1), "mine")
+                .join(inner(offered, "theirs", MAX_LEVEL - level - FINER - 1, "category_id"), ["category_id", "theirs"])
+                .select("category_id", F.col("mine_in").alias("mine"), F.col("theirs_in").alias("theirs")))
+    if not spots:
+        return places.select("location_id", *(F.lit(None).cast(t).alias(c) for c, t in (
+            ("category_id", "long"), ("provider_id", "long"), ("distance_km", "double")))).where("false")
+    keyed = lambda parts: reduce(DataFrame.unionByName, parts).groupBy("level", "mine")
+    best = keyed(spots).cogroup(keyed(wares)).applyInPandas(
+        _measured, "latitude double, longitude double, category_id long, provider_id long, distance_km double")
+    return places.join(best, ["latitude", "longitude"]).select("location_id", "category_id", "provider_id", "distance_km")
 
 
 def nearest_providers(services: DataFrame, providers: DataFrame, categories: DataFrame, locations: DataFrame) -> DataFrame:

@@ -67,6 +67,30 @@ def test_nearest_at_the_date_line_and_the_poles(spark):
     _check_nearest(got, _nearest(places, offers))
 
 
+def test_nearest_keeps_fewer_cells_than_answers(spark, monkeypatch):
+    rng, kept = random.Random(6), []
+    write = nearby.materialize
+
+    def counted(df, label):
+        table = write(df, label)
+        if label == "near-cells":
+            kept.append(table.count())
+        return table
+
+    monkeypatch.setattr(nearby, "materialize", counted)
+    # A crowded town in a thinly settled country.
+    spots = [(rng.uniform(4, 14), rng.uniform(3, 14)) for _ in range(3000)] + [
+        (6.5 + rng.uniform(0, 0.01), 3.4 + rng.uniform(0, 0.01)) for _ in range(1500)]
+    offers = {c: {(p, i) for i, p in enumerate(spots) if rng.random() < 0.3} for c in range(4)}
+    got = nearby.nearest_offers(
+        spark.createDataFrame([(i, *p) for i, p in enumerate(spots)], "location_id long, latitude double, longitude double"),
+        spark.createDataFrame([(c, provider, *q) for c, at in offers.items() for q, provider in at],
+                              "category_id long, provider_id long, latitude double, longitude double")).collect()
+    assert len(got) == 4 * len(spots) and 0 < sum(kept) < len(got)
+    few = dict(list(enumerate(spots))[::50])
+    _check_nearest([r for r in got if r["location_id"] in few], _nearest(few, offers))
+
+
 def _also_rated(pairs, k):
     raters = defaultdict(set)
     for provider, user in pairs:
