@@ -282,3 +282,17 @@ def test_templates_take_areas_in_turn_and_defaults(spark):
                             spark.createDataFrame([(1, "North"), (2, "South")], "id long, area string")).collect()
     assert sorted((r["description"], r["price"], r["provider"], r["location"]) for r in rows) == [
         ("Fixes", "5", "Fixers", "North"), ("mend", "Contact for pricing", "Fixers", "South")]
+
+
+def test_lenient_search_works_out_each_row_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def text(i):
+        made.add(1)
+        return f"electrician {i}"
+
+    rows = (spark.range(20).withColumn("search_text", F.udf(text, "string")("id"))
+            .withColumns({c: F.lit("Ward 1") for c in ("area", "city", "state", "address")}))
+    found = B.lenient_search(rows, "electrician 7", "ward", {}).select("id", "fallback").collect()
+    assert len(found) == 20 and not any(r["fallback"] for r in found)
+    assert made.value == 20
