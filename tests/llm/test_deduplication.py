@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from corpus import documents, empty, words
 
 from dirkit.llm import line_duplicates, near_duplicates, ngram_join, pools, repeated_strings
@@ -179,3 +180,12 @@ def test_lines_are_judged_by_document_and_text(spark):
     left = sorted(map(tuple, line_duplicates.remove_repeated_lines(docs).select("doc_id", "text").collect()))
     assert left == sorted([(1, line), (2, f"{other}\nown words of the first text here"), (2, "own words of the second text here"),
                            (3, ""), (4, ""), (5, long), (6, "")])
+
+
+def test_all_lines_of_a_block_meet(spark, monkeypatch):
+    keys_of = line_duplicates.block_keys
+    monkeypatch.setattr(line_duplicates, "block_keys", lambda lines: keys_of(lines).withColumn("keys", F.array(F.lit(1).cast("long"))))
+    # Ten made-up lines that have nothing in common, each with a near copy.
+    lines = [" ".join(f"{chr(97 + i)}{chr(97 + j)}word{i}" for j in range(15)) for i in range(10)]
+    docs = spark.createDataFrame([*enumerate(lines), *((100 + i, line + "s") for i, line in enumerate(lines))], "doc_id long, text string")
+    assert {r["doc_id"] for r in line_duplicates.repeated_lines(docs).collect()} == set(range(100, 110))
