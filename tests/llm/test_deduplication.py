@@ -1,4 +1,5 @@
 import hashlib
+import itertools
 import random
 import re
 
@@ -189,3 +190,21 @@ def test_all_lines_of_a_block_meet(spark, monkeypatch):
     lines = [" ".join(f"{chr(97 + i)}{chr(97 + j)}word{i}" for j in range(15)) for i in range(10)]
     docs = spark.createDataFrame([*enumerate(lines), *((100 + i, line + "s") for i, line in enumerate(lines))], "doc_id long, text string")
     assert {r["doc_id"] for r in line_duplicates.repeated_lines(docs).collect()} == set(range(100, 110))
+
+
+def test_unlike_lines_of_a_block_form_no_pairs(spark, monkeypatch):
+    """Two hundred made-up lines with the same beginning and different ends: they share keys, but no two are similar."""
+    pairs_of, formed = line_duplicates._other_pairs, []
+
+    def counted(*args):
+        pairs = pairs_of(*args)
+        formed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_duplicates, "_other_pairs", counted)
+    start = " ".join(words(12, 1))
+    rng = random.Random(3)
+    ends = [" ".join("".join(rng.choices(letters, k=6)) for _ in range(12))
+            for letters in list(itertools.combinations("etaoinshrdlu", 3))[:200]]
+    assert removed_first_lines(spark, [f"{start} {end}" for end in ends]) == set()
+    assert len(formed) == 1 and formed[0] < 200
