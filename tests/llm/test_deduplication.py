@@ -208,3 +208,15 @@ def test_unlike_lines_of_a_block_form_no_pairs(spark, monkeypatch):
             for letters in list(itertools.combinations("etaoinshrdlu", 3))[:200]]
     assert removed_first_lines(spark, [f"{start} {end}" for end in ends]) == set()
     assert len(formed) == 1 and formed[0] < 200
+
+
+def test_lines_with_a_common_passage_rarely_meet(spark):
+    """Two hundred made-up lines that hold the same passage at different places and have nothing else in common."""
+    rng, passage, lines = random.Random(7), " ".join(words(14, 2)), []
+    for _ in range(200):
+        own = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(rng.randrange(10, 60))]
+        at = rng.randrange(len(own))
+        lines.append(" ".join([*own[:at], passage, *own[at:]]))
+    keys = line_duplicates.block_keys(spark.createDataFrame(list(enumerate(lines)), "id long, norm string"))
+    blocks = keys.select(F.explode("keys").alias("key")).groupBy("key").count()
+    assert (blocks.agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0] or 0) < 1000
