nearest_providers: send offers only to the map cells that they can matter to

Symptom: nearest_providers shuffled about nine times the size of its input, and every offer was sent to 20 map cells on average.
Evidence: On 1,000,000 services, 10.7 million copies of 527,000 offers made up 203 MB of the 640 MB written, and comparing 10.6 million pairs of cells in a window another 120 MB.
Fix: The offers inside a cell first tell how far its places have to look, and offers beyond that are not sent there. Pairs of cells are compared in the join that forms them instead of being shuffled for a window.
Effect: at 1 GB of input CPU 1714 -> 879 s, shuffle 4.98 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.97 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 437 -> 271 MB; at 6 GB of input CPU 9256 -> 4914 s, shuffle 52.55 -> 22.05 GB, spill 0.00 -> 0.00 GB, read 12.99 -> 15.65 GB, longest task 26 -> 37 s, peak JVM execution memory of a task 654 -> 675 MB; with hot keys, at 1 GB of input CPU 1284 -> 918 s, shuffle 4.47 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.73 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 504 -> 271 MB.

@@ -4,8 +4,9 @@ Places and offers lie on the unit sphere in three dimensions, so the date line a
 cube around the sphere is halved along each axis again and again.  At each level, every cell with places keeps, per
 category, only those smaller cells with offers that can still hold the nearest one: a cell is dropped when another one is
 sure to be nearer even at its far end.  A cell with few places and few offers left is not divided any more: its places
-and offers meet in one group, where they are measured.  So only offers near the edge of a cell are sent to several groups,
-and crowded places are divided further than empty ones.
+and offers meet in one group, where they are measured.  They first meet the offers in the cell itself: these tell how far
+its places have to look at most, and offers farther away are not sent there.  So only offers near the edge of a cell are
+sent to several groups, and crowded places are divided further than empty ones.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dirkit.sources.storage import materialize
@@ -66,11 +67,11 @@ def _above(cell: Column | str, levels: int) -> Column:
     return F.shiftright(cell, levels).bitwiseAND(F.lit(mask))
 
 
-def _gaps(mine: str, theirs: str, farthest: bool) -> Column:
-    """The squared distance between a cell of places and one of offers, ``FINER`` levels below, in widths of the latter:
+def _gaps(mine: str, theirs: str, farthest: bool, below: int = FINER) -> Column:
+    """The squared distance between a cell of places and one of offers, so many levels below, in widths of the latter:
     the least possible, or the greatest."""
     part = lambda cell, at: F.shiftright(cell, at).bitwiseAND(F.lit((1 << _AXIS_BITS) - 1))
-    wide = 1 << FINER
+    wide = 1 << below
     total = F.lit(0)
     for at in _AXES:
         behind = part(theirs, at) - part(mine, at) * wide  # where the small cell begins, seen from the large one
@@ -114,6 +115,43 @@ def _measured(key: tuple, places: pd.DataFrame, offers: pd.DataFrame) -> pd.Data
     return pd.concat(found) if found else pd.DataFrame(columns=columns)
 
 
+def _rivals(offer_cells: DataFrame, place_cells: DataFrame) -> DataFrame:
+    """For every cell of places (mine, category_id) those cells of offers (outer, category_id, theirs, offers) that can hold
+    its nearest offer, out of the same outer cell.  The pairs of cells are compared where they meet and never sent on."""
+    within = lambda df: df.withColumn("outer", _above("mine", 1))
+    keys = ["outer", "category_id"]
+    sure = (offer_cells.join(within(place_cells), keys).groupBy("mine", "category_id")
+            .agg(F.min(_gaps("mine", "theirs", True)).alias("sure")))
+    return offer_cells.join(within(sure), keys).where(_gaps("mine", "theirs", False) <= F.col("sure")).select(
+        "category_id", "mine", "theirs", "offers")
+
+
+def _reach(key: tuple, places: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
+    """How far, straight through the unit sphere, the places of a cell are at most from the nearest of its own ``offers``."""
+    across = lambda df: _on_sphere(df[["latitude", "longitude"]].to_numpy())
+    here, found = across(places), []
+    for category, there in offers.groupby("category_id"):
+        theirs, least = across(there), 1.0
+        for start in range(0, len(here), PLACES):
+            some = here[start:start + PLACES]
+            cosines = [(some @ theirs[first:first + OFFERS].T).max(1) for first in range(0, len(theirs), OFFERS)]
+            least = min(least, np.max(cosines, 0).min())
+        found.append((*key, category, np.sqrt(2 - 2 * least)))
+    return pd.DataFrame(found, columns=["level", "mine", "category_id", "reach"])
+
+
+def _in_reach(offered: DataFrame, rivals: DataFrame, reach: DataFrame, level: int) -> DataFrame:
+    """The offers in ``rivals`` (category_id, mine, theirs) that are within ``reach`` (mine, category_id, reach) of a cell of
+    places; one without offers of its own keeps all rivals."""
+    # In widths of the smallest cells, and one more for rounding.
+    most = F.coalesce(F.col("reach") * (1 << MAX_LEVEL - 1) + 1, F.lit(float("inf")))
+    within = lambda theirs, below: F.sqrt(_gaps("mine", theirs, False, below)) * (1 << MAX_LEVEL - level - below) <= most
+    near = rivals.join(reach, ["mine", "category_id"], "left").where(within("theirs", FINER))
+    return (offered.withColumn("theirs", _above("cell", MAX_LEVEL - level - FINER)).join(near, ["category_id", "theirs"])
+            .where(within("cell", MAX_LEVEL - level))
+            .select(F.lit(level).alias("level"), "mine", "category_id", "provider_id", "latitude", "longitude"))
+
+
 def nearest_offers(places: DataFrame, offers: DataFrame) -> DataFrame:
     """For every place (location_id, latitude, longitude) and every category of ``offers`` (category_id, provider_id,
     latitude, longitude): the provider of the nearest offer, the lowest id among equally near ones, and distance_km.
@@ -121,39 +159,44 @@ def nearest_offers(places: DataFrame, offers: DataFrame) -> DataFrame:
     points = materialize(places.select("latitude", "longitude").distinct().withColumn("cell", _smallest_cell()), "near-points")
     offered = materialize(offers.groupBy("category_id", "latitude", "longitude").agg(F.min("provider_id").alias("provider_id"))
                           .withColumn("cell", _smallest_cell()), "near-offers")
-    spots, wares = [], []
+    stocked = lambda level: offered.groupBy("category_id", _above("cell", MAX_LEVEL - level - FINER).alias("theirs")).agg(
+        F.count("*").alias("offers"))
+    spots, own, rivals = [], [], {}
     # At level 0 all places are in one cell.
-    near = offered.select("category_id", _above("cell", MAX_LEVEL - FINER).alias("theirs")).distinct().withColumn(
-        "mine", F.lit(0).cast("long"))
+    offer_cells = stocked(0).withColumn("outer", F.lit(0).cast("long"))
+    place_cells = offer_cells.select("category_id", F.col("outer").alias("mine")).distinct()
     for level in range(MAX_LEVEL - FINER + 1):
-        place_cell, offer_cell = _above("cell", MAX_LEVEL - level), _above("cell", MAX_LEVEL - level - FINER)
-        rivals = Window.partitionBy("mine", "category_id")
-        sizes = offered.groupBy("category_id", offer_cell.alias("theirs")).agg(F.count("*").alias("offers"))
-        near = materialize(
-            near.withColumn("sure", F.min(_gaps("mine", "theirs", True)).over(rivals))
-            .where(_gaps("mine", "theirs", False) <= F.col("sure")).drop("sure").join(sizes, ["category_id", "theirs"]), "near-cells")
+        place_cell = _above("cell", MAX_LEVEL - level)
+        near = materialize(_rivals(offer_cells, place_cells), "near-cells")
         crowds = points.groupBy(place_cell.alias("mine")).agg(F.count("*").alias("places"))
-        loads = near.groupBy("mine", "category_id").agg(F.sum("offers").alias("n")).groupBy("mine").agg(F.max("n").alias("offers"))
+        wanted = near.groupBy("mine", "category_id").agg(F.sum("offers").alias("n"))
+        loads = wanted.groupBy("mine").agg(F.max("n").alias("offers"))
         small = (F.col("places") <= PLACES) & (F.col("offers") <= OFFERS) | F.lit(level == MAX_LEVEL - FINER)
         cells = materialize(loads.join(crowds, "mine").select("mine", small.alias("small")), "near-sizes")
         ready = cells.where("small").select("mine")
         if not ready.isEmpty():
-            spots.append(points.withColumn("mine", place_cell).join(ready, "mine")
-                         .select(F.lit(level).alias("level"), "mine", "latitude", "longitude"))
-            wares.append(offered.withColumn("theirs", offer_cell).join(near.join(ready, "mine"), ["category_id", "theirs"])
-                         .select(F.lit(level).alias("level"), "mine", "category_id", "provider_id", "latitude", "longitude"))
+            in_cell = lambda df, *columns: df.withColumn("mine", place_cell).join(ready, "mine").select(
+                F.lit(level).alias("level"), "mine", *columns, "latitude", "longitude")
+            spots.append(in_cell(points))
+            own.append(in_cell(offered, "category_id"))
+            rivals[level] = near.join(ready, "mine").drop("offers")
         crowded = cells.where("not small").select("mine")
         if crowded.isEmpty():
             break
-        inner = lambda df, name, up, *keys: df.select(*keys, _above("cell", up).alias(f"{name}_in")).distinct().withColumn(
-            name, _above(f"{name}_in", 1))
-        near = (near.join(crowded, "mine").join(inner(points, "mine", MAX_LEVEL - level - 1), "mine")
-                .join(inner(offered, "theirs", MAX_LEVEL - level - FINER - 1, "category_id"), ["category_id", "theirs"])
-                .select("category_id", F.col("mine_in").alias("mine"), F.col("theirs_in").alias("theirs")))
+        finer_places = points.select(_above("cell", MAX_LEVEL - level - 1).alias("inner")).distinct().withColumn(
+            "mine", _above("inner", 1))
+        finer_offers = stocked(level + 1).withColumnRenamed("theirs", "finer").withColumn("theirs", _above("finer", 1))
+        place_cells = wanted.join(crowded, "mine").join(finer_places, "mine").select("category_id", F.col("inner").alias("mine"))
+        offer_cells = near.drop("offers").join(crowded, "mine").join(finer_offers, ["category_id", "theirs"]).select(
+            F.col("mine").alias("outer"), "category_id", F.col("finer").alias("theirs"), "offers")
     if not spots:
         return places.select("location_id", *(F.lit(None).cast(t).alias(c) for c, t in (
             ("category_id", "long"), ("provider_id", "long"), ("distance_km", "double")))).where("false")
     keyed = lambda parts: reduce(DataFrame.unionByName, parts).groupBy("level", "mine")
+    reach = materialize(keyed(spots).cogroup(keyed(own)).applyInPandas(
+        _reach, "level int, mine long, category_id long, reach double"), "near-reach")
+    wares = [_in_reach(offered, cells, reach.where(F.col("level") == level).drop("level"), level)
+             for level, cells in rivals.items()]
     best = keyed(spots).cogroup(keyed(wares)).applyInPandas(
         _measured, "latitude double, longitude double, category_id long, provider_id long, distance_km double")
     return places.join(best, ["latitude", "longitude"]).select("location_id", "category_id", "provider_id", "distance_km")

@@ -91,6 +91,42 @@ def test_nearest_keeps_fewer_cells_than_answers(spark, monkeypatch):
     _check_nearest([r for r in got if r["location_id"] in few], _nearest(few, offers))
 
 
+def test_offers_are_measured_in_few_cells(spark, monkeypatch):
+    rng, sent = random.Random(8), []
+    choose = nearby._in_reach
+
+    def counted(*args):
+        wares = choose(*args)
+        sent.append(wares.count())
+        return wares
+
+    monkeypatch.setattr(nearby, "_in_reach", counted)
+    spots = [(rng.uniform(6, 7), rng.uniform(3, 4)) for _ in range(6000)]
+    offers = {1: {(p, i) for i, p in enumerate(spots[::2])}, 2: {((60.0, -100.0), 9), ((6.5, 3.5), 8)}}
+    got = nearby.nearest_offers(
+        spark.createDataFrame([(i, *p) for i, p in enumerate(spots)], "location_id long, latitude double, longitude double"),
+        spark.createDataFrame([(c, provider, *q) for c, at in offers.items() for q, provider in at],
+                              "category_id long, provider_id long, latitude double, longitude double")).collect()
+    assert len(got) == 2 * len(spots) and len(spots) / 2 < sum(sent) < 3 * len(spots) / 2
+    few = dict(list(enumerate(spots))[::100])
+    _check_nearest([r for r in got if r["location_id"] in few], _nearest(few, offers))
+
+
+def test_nearest_providers_of_odd_rows(spark):
+    locations = spark.createDataFrame(
+        [(1, 6.0, 3.0), (1, 6.0, 3.0), (2, 6.5, 3.5), (3, None, 3.0), (4, 0.0, 0.0), (5, 95.0, 3.0), (None, 7.0, 4.0)],
+        "id long, latitude double, longitude double")
+    services = [(1, 10, 2), (1, 10, 2), (1, 11, 2), (1, 12, 3), (1, 9, 99), (2, 10, 1), (None, 10, 1), (2, None, 1), (2, 10, None),
+                (7, 10, 1), (2, 77, 1)]
+    ids = lambda *found: spark.createDataFrame([(i,) for i in found], "id long")
+    table = lambda rows: spark.createDataFrame(rows, "category_id long, provider_id long, location_id long")
+    found = lambda rows: nearby.nearest_providers(table(rows), ids(10, 11, 12, 9, 10, None), ids(1, 2, 2), locations).collect()
+    at, km = {1: (6.0, 3.0), 2: (6.5, 3.5), None: (7.0, 4.0)}, lambda a, b: round(_km(at[a], at[b]), 6)
+    want = [(i, c, 10, km(i, offered)) for i in (1, 1, 2, None) for c, offered in ((1, 2), (2, 1))]
+    assert sorted(((*r[:3], round(r[3], 6)) for r in found(services)), key=repr) == sorted(want, key=repr)
+    assert found([]) == found([(1, 12, 3)]) == []
+
+
 def _also_rated(pairs, k):
     raters = defaultdict(set)
     for provider, user in pairs:
