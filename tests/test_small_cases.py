@@ -1,6 +1,8 @@
 """Hand-built directories for the rules that are easy to get wrong."""
 
 import datetime as dt
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -296,3 +298,25 @@ def test_lenient_search_works_out_each_row_once(spark):
     found = B.lenient_search(rows, "electrician 7", "ward", {}).select("id", "fallback").collect()
     assert len(found) == 20 and not any(r["fallback"] for r in found)
     assert made.value == 20
+
+
+def test_place_texts_are_added_after_the_provider(one_service):
+    db = one_service
+    rows = L.enrich_services(db.services, db.locations, db.providers, db.categories, db.ratings)
+    joins = re.findall(r"Join LeftOuter, .*?(location|provider)_id#", rows._jdf.queryExecution().optimizedPlan().toString())
+    assert joins.index("location") < joins.index("provider")  # the outermost join stands first
+
+
+def test_search_keeps_services_without_keys_and_repeated_rows(spark, one_service):
+    place = (1, "Downtown", "Lagos", "Lagos", "10 Main St", None, None)
+    db = one_service.with_tables(
+        providers=frame(spark, "providers", [provider(1, "Acme Plumbers"), provider(2, "Bakers")]),
+        locations=frame(spark, "locations", [place, place]),
+        services=frame(spark, "services", [
+            service(1, "Sink", 1, 1, 1), service(1, "Sink", 1, 1, 1), service(2, "Sink", None, 1), service(3, "Bread", None, 2, 1),
+            service(4, "Water tank", None, None, None, description=None), service(5, "Sink", None, 9, 9)]))
+    rows = B.build_search_text(L.enrich_services(db.services, db.locations, db.providers, db.categories, db.ratings))
+    assert Counter(r["id"] for r in rows.collect()) == {1: 4, 2: 1, 3: 2, 4: 1, 5: 1}
+    assert Counter(r["id"] for r in B.synonym_search(rows, "Plumber!").collect()) == {1: 4, 2: 1, 4: 1}
+    found = B.lenient_search(rows, "plumber", "main st", columns=["id"]).collect()
+    assert Counter((r["id"], r["fallback"]) for r in found) == {(1, False): 4}
