@@ -303,8 +303,9 @@ def test_lenient_search_works_out_each_row_once(spark):
 def test_place_texts_are_added_after_the_provider(one_service):
     db = one_service
     rows = L.enrich_services(db.services, db.locations, db.providers, db.categories, db.ratings)
-    joins = re.findall(r"Join LeftOuter, .*?(location|provider)_id#", rows._jdf.queryExecution().optimizedPlan().toString())
-    assert joins.index("location") < joins.index("provider")  # the outermost join stands first
+    for found in (rows, B.synonym_search(B.build_search_text(rows), "plumber").select("id")):
+        joins = re.findall(r"Join LeftOuter, .*?(location|provider)_id#", found._jdf.queryExecution().optimizedPlan().toString())
+        assert joins.index("location") < joins.index("provider")  # the outermost join stands first
 
 
 def test_search_keeps_services_without_keys_and_repeated_rows(spark, one_service):
